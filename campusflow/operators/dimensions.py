@@ -34,8 +34,9 @@ def config_records(config_feed: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset", "kafka_time", text_key(F.col("value")).alias("_text_key"), "value"
     )
     deduped = first_copies(projected, ["value"])
-    v = J.parse_object(F.col("value"))
-    return deduped.select(
+    parsed = deduped.select("kafka_partition", "kafka_offset", J.parse_object(F.col("value")).alias("_v"))
+    v = F.col("_v")
+    return parsed.select(
         "kafka_partition",
         "kafka_offset",
         J.get(v, "$.op").alias("op"),
@@ -77,13 +78,17 @@ def routing_rules(config_feed: DataFrame) -> DataFrame:
 
 
 def routed_changes(catalog_feed: DataFrame, config_feed: DataFrame) -> DataFrame:
-    """Catalog changes paired with the rule in force at their event time, as sink rows.
+    """Catalog changes paired with the rule in force at their event time, as sink rows."""
+    return route(changelog_rows(catalog_feed), routing_rules(config_feed))
+
+
+def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Sink rows of the changes governed by a rule in force at their event time.
 
     Columns: sink_table, pk, row (map<string,string>), event_time,
-    kafka_partition, kafka_offset.
+    kafka_partition, kafka_offset.  ``row`` holds exactly the rule's columns;
+    a column absent from the change is null.
     """
-    changes = changelog_rows(catalog_feed)
-    rules = routing_rules(config_feed)
     t = F.unix_millis(F.col("event_time"))
     in_force = (F.col("valid_from_ms") <= t) & (F.col("valid_to_ms").isNull() | (t < F.col("valid_to_ms")))
     joined = changes.join(rules, (changes.table_name == rules.source_table) & in_force, "inner")

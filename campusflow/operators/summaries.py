@@ -18,7 +18,8 @@ from campusflow.operators.ordered import first_per_key
 
 
 def _windowed(df: DataFrame, size, keys: list[str], aggs: list[Column], ts: str = "event_time") -> DataFrame:
-    grouped = df.groupBy(tumbling(F.col(ts), size).alias("_w"), *keys).agg(*aggs)
+    """Aggregate per (window, keys); rows without a time have no window and are left out."""
+    grouped = df.filter(F.col(ts).isNotNull()).groupBy(tumbling(F.col(ts), size).alias("_w"), *keys).agg(*aggs)
     return grouped.select(F.col("_w.start").alias("stt"), F.col("_w.end").alias("edt"), *keys,
                           *[c for c in grouped.columns if c not in ("_w", *keys)])
 
