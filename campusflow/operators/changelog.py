@@ -32,7 +32,6 @@ def changelog_rows(feed: DataFrame, database: str = DATABASE, types: Sequence[st
     Columns: kafka_partition, kafka_offset, table_name, change_type,
     event_time, data map<string,string>, old map<string,string>.
     """
-    v = J.parse_object(F.col("value"))
     projected = feed.select(
         "kafka_partition",
         "kafka_offset",
@@ -42,16 +41,26 @@ def changelog_rows(feed: DataFrame, database: str = DATABASE, types: Sequence[st
     )
     # Deduplicate on the digest; the text rides along as a grouping key and is parsed after.
     deduped = first_copies(projected, ["value"])
-    parsed = deduped.select("kafka_partition", "kafka_offset", "kafka_time", v.alias("_v"))
+    return parse_changes(deduped, database, types)
+
+
+def parse_changes(
+    feed: DataFrame, database: str = DATABASE, types: Sequence[str] = CHANGE_TYPES, with_text_key: bool = False
+) -> DataFrame:
+    """Parse change records (no deduplication); with ``with_text_key`` keep the text digest."""
+    keep = [text_key(F.col("value")).alias("_text_key")] if with_text_key else []
+    parsed = feed.select("kafka_partition", "kafka_offset", *keep, J.parse_object(F.col("value")).alias("_v"))
+    v = F.col("_v")
     rows = parsed.select(
         "kafka_partition",
         "kafka_offset",
-        J.get(F.col("_v"), "$.database").alias("_database"),
-        J.get(F.col("_v"), "$.table").alias("table_name"),
-        J.get(F.col("_v"), "$.type").alias("change_type"),
-        from_seconds(J.get(F.col("_v"), "$.ts", "bigint")).alias("event_time"),
-        J.get(F.col("_v"), "$.data", "map<string,string>").alias("data"),
-        J.get(F.col("_v"), "$.old", "map<string,string>").alias("old"),
+        *(["_text_key"] if with_text_key else []),
+        J.get(v, "$.database").alias("_database"),
+        J.get(v, "$.table").alias("table_name"),
+        J.get(v, "$.type").alias("change_type"),
+        from_seconds(J.get(v, "$.ts", "bigint")).alias("event_time"),
+        J.get(v, "$.data", "map<string,string>").alias("data"),
+        J.get(v, "$.old", "map<string,string>").alias("old"),
     )
     valid = (F.col("_database") == database) & F.col("change_type").isin(*types) & F.col("data").isNotNull()
     return rows.filter(valid).drop("_database")

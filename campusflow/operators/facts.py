@@ -95,10 +95,9 @@ def cart_add_facts(changes: DataFrame, sessions: DataFrame, sources: DataFrame)
     )
 
 
-def order_lines(changes: DataFrame) -> DataFrame:
-    """order_detail inserts, the earliest per line id."""
-    lines = table_changes(changes, "order_detail", ["insert"]).select(
-        *POS,
+def order_lines_columns() -> list:
+    """Typed columns of an order_detail row image."""
+    return [
         to_bigint(d["id"]).alias("order_detail_id"),
         to_bigint(d["order_id"]).alias("order_id"),
         to_bigint(d["user_id"]).alias("user_id"),
@@ -108,7 +107,22 @@ def order_lines(changes: DataFrame) -> DataFrame:
         to_money(d["coupon_reduce"]).alias("split_coupon_reduce"),
         to_money(d["final_amount"]).alias("split_final_amount"),
         d["order_status"].alias("order_status"),
-        "event_time",
+    ]
+
+
+def order_columns() -> list:
+    """Typed columns of an order_info row image."""
+    return [
+        to_bigint(d["id"]).alias("_order_id"),
+        to_bigint(d["province_id"]).alias("province_id"),
+        d["session_id"].alias("session_id"),
+    ]
+
+
+def order_lines(changes: DataFrame) -> DataFrame:
+    """order_detail inserts, the earliest per line id."""
+    lines = table_changes(changes, "order_detail", ["insert"]).select(
+        *POS, *order_lines_columns(), "event_time"
     ).filter(F.col("order_detail_id").isNotNull())
     cols = [c for c in lines.columns if c != "order_detail_id"]
     return first_per_key(lines, ["order_detail_id"], BY_EVENT, cols)
@@ -125,9 +139,7 @@ def order_detail_facts(
     """
     lines = order_lines(changes)
     orders = table_changes(changes, "order_info", ["insert"]).select(
-        to_bigint(d["id"]).alias("_order_id"),
-        to_bigint(d["province_id"]).alias("province_id"),
-        d["session_id"].alias("session_id"),
+        *order_columns(),
         F.col("event_time").alias("_order_time"),
         F.col("kafka_partition").alias("_op"),
         F.col("kafka_offset").alias("_oo"),
