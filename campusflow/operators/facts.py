@@ -244,9 +244,11 @@ def paper_courses(dims: DataFrame) -> DataFrame:
     return dimension(dims, "dim_test_paper", {"course_id": "bigint"})
 
 
-def answers(changes: DataFrame) -> DataFrame:
+def answers(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Exam answers: inserts of test_exam_question, typed; ``keep`` names extra columns to pass through."""
     return table_changes(changes, "test_exam_question", ["insert"]).select(
         *POS,
+        *keep,
         to_bigint(d["exam_id"]).alias("exam_id"),
         to_bigint(d["paper_id"]).alias("paper_id"),
         to_bigint(d["question_id"]).alias("question_id"),
