@@ -18,16 +18,15 @@ from campusflow.operators.ordered import first_per_key
 
 POS = ["kafka_partition", "kafka_offset"]
 BY_EVENT = ["event_time", "kafka_partition", "kafka_offset"]
-d = F.col("data")
 
 
 def user_register_facts(changes: DataFrame) -> DataFrame:
     """User registrations: inserts of user_info, with the registration day."""
     rows = table_changes(changes, "user_info", ["insert"])
-    created = parse_utc_datetime(d["create_time"])
+    created = parse_utc_datetime(F.col("data")["create_time"])
     return rows.select(
         *POS,
-        to_bigint(d["id"]).alias("user_id"),
+        to_bigint(F.col("data")["id"]).alias("user_id"),
         utc_date(created).alias("date_id"),
         created.alias("create_time"),
         "event_time",
@@ -36,15 +35,15 @@ def user_register_facts(changes: DataFrame) -> DataFrame:
 
 def comment_facts(changes: DataFrame) -> DataFrame:
     """New chapter comments that are not deleted."""
-    rows = table_changes(changes, "comment_info", ["insert"]).filter(d["deleted"] == "0")
-    created = parse_utc_datetime(d["create_time"])
+    rows = table_changes(changes, "comment_info", ["insert"]).filter(F.col("data")["deleted"] == "0")
+    created = parse_utc_datetime(F.col("data")["create_time"])
     return rows.select(
         *POS,
-        to_bigint(d["id"]).alias("id"),
-        to_bigint(d["user_id"]).alias("user_id"),
-        to_bigint(d["chapter_id"]).alias("chapter_id"),
-        to_bigint(d["course_id"]).alias("course_id"),
-        d["comment_txt"].alias("comment_txt"),
+        to_bigint(F.col("data")["id"]).alias("id"),
+        to_bigint(F.col("data")["user_id"]).alias("user_id"),
+        to_bigint(F.col("data")["chapter_id"]).alias("chapter_id"),
+        to_bigint(F.col("data")["course_id"]).alias("course_id"),
+        F.col("data")["comment_txt"].alias("comment_txt"),
         utc_date(created).alias("date_id"),
         created.alias("create_time"),
         "event_time",
@@ -53,15 +52,15 @@ def comment_facts(changes: DataFrame) -> DataFrame:
 
 def review_facts(changes: DataFrame) -> DataFrame:
     """New course reviews that are not deleted."""
-    rows = table_changes(changes, "review_info", ["insert"]).filter(d["deleted"] == "0")
-    created = parse_utc_datetime(d["create_time"])
+    rows = table_changes(changes, "review_info", ["insert"]).filter(F.col("data")["deleted"] == "0")
+    created = parse_utc_datetime(F.col("data")["create_time"])
     return rows.select(
         *POS,
-        to_bigint(d["id"]).alias("id"),
-        to_bigint(d["user_id"]).alias("user_id"),
-        to_bigint(d["course_id"]).alias("course_id"),
-        d["review_txt"].alias("review_txt"),
-        to_int(d["review_stars"]).alias("review_stars"),
+        to_bigint(F.col("data")["id"]).alias("id"),
+        to_bigint(F.col("data")["user_id"]).alias("user_id"),
+        to_bigint(F.col("data")["course_id"]).alias("course_id"),
+        F.col("data")["review_txt"].alias("review_txt"),
+        to_int(F.col("data")["review_stars"]).alias("review_stars"),
         utc_date(created).alias("date_id"),
         created.alias("create_time"),
         "event_time",
@@ -80,12 +79,12 @@ def cart_add_facts(changes: DataFrame, sessions: DataFrame, sources: DataFrame)
     """Cart additions with the traffic source of their session."""
     rows = table_changes(changes, "cart_info", ["insert"]).select(
         *POS,
-        to_bigint(d["id"]).alias("id"),
-        to_bigint(d["user_id"]).alias("user_id"),
-        to_bigint(d["course_id"]).alias("course_id"),
-        d["course_name"].alias("course_name"),
-        to_money(d["cart_price"]).alias("cart_price"),
-        d["session_id"].alias("session_id"),
+        to_bigint(F.col("data")["id"]).alias("id"),
+        to_bigint(F.col("data")["user_id"]).alias("user_id"),
+        to_bigint(F.col("data")["course_id"]).alias("course_id"),
+        F.col("data")["course_name"].alias("course_name"),
+        to_money(F.col("data")["cart_price"]).alias("cart_price"),
+        F.col("data")["session_id"].alias("session_id"),
         "event_time",
     )
     out = _with_source(rows, "session_id", sessions, sources)
@@ -98,24 +97,24 @@ def cart_add_facts(changes: DataFrame, sessions: DataFrame, sources: DataFrame)
 def order_lines_columns() -> list:
     """Typed columns of an order_detail row image."""
     return [
-        to_bigint(d["id"]).alias("order_detail_id"),
-        to_bigint(d["order_id"]).alias("order_id"),
-        to_bigint(d["user_id"]).alias("user_id"),
-        to_bigint(d["course_id"]).alias("course_id"),
-        d["course_name"].alias("course_name"),
-        to_money(d["origin_amount"]).alias("split_origin_amount"),
-        to_money(d["coupon_reduce"]).alias("split_coupon_reduce"),
-        to_money(d["final_amount"]).alias("split_final_amount"),
-        d["order_status"].alias("order_status"),
+        to_bigint(F.col("data")["id"]).alias("order_detail_id"),
+        to_bigint(F.col("data")["order_id"]).alias("order_id"),
+        to_bigint(F.col("data")["user_id"]).alias("user_id"),
+        to_bigint(F.col("data")["course_id"]).alias("course_id"),
+        F.col("data")["course_name"].alias("course_name"),
+        to_money(F.col("data")["origin_amount"]).alias("split_origin_amount"),
+        to_money(F.col("data")["coupon_reduce"]).alias("split_coupon_reduce"),
+        to_money(F.col("data")["final_amount"]).alias("split_final_amount"),
+        F.col("data")["order_status"].alias("order_status"),
     ]
 
 
 def order_columns() -> list:
     """Typed columns of an order_info row image."""
     return [
-        to_bigint(d["id"]).alias("_order_id"),
-        to_bigint(d["province_id"]).alias("province_id"),
-        d["session_id"].alias("session_id"),
+        to_bigint(F.col("data")["id"]).alias("_order_id"),
+        to_bigint(F.col("data")["province_id"]).alias("province_id"),
+        F.col("data")["session_id"].alias("session_id"),
     ]
 
 
@@ -165,11 +164,11 @@ def order_detail_facts(
 
 def successful_payments(changes: DataFrame) -> DataFrame:
     """The first successful payment (status 1602) of each order, any change type."""
-    pays = table_changes(changes, "payment_info").filter(to_bigint(d["payment_status"]) == 1602).select(
+    pays = table_changes(changes, "payment_info").filter(to_bigint(F.col("data")["payment_status"]) == 1602).select(
         *POS,
-        to_bigint(d["order_id"]).alias("order_id"),
-        d["payment_type"].alias("payment_type"),
-        parse_utc_datetime(d["callback_time"]).alias("callback_time"),
+        to_bigint(F.col("data")["order_id"]).alias("order_id"),
+        F.col("data")["payment_type"].alias("payment_type"),
+        parse_utc_datetime(F.col("data")["callback_time"]).alias("callback_time"),
         "event_time",
     ).filter(F.col("order_id").isNotNull())
     return first_per_key(pays, ["order_id"], BY_EVENT, ["payment_type", "callback_time", "event_time"])
@@ -214,11 +213,11 @@ def exams(changes: DataFrame, papers: DataFrame) -> DataFrame:
     """One row per exam: its latest totals, the event time of its first insert, the paper's course."""
     rows = table_changes(changes, "test_exam", ["insert", "update"]).select(
         *POS,
-        to_bigint(d["id"]).alias("exam_id"),
-        to_bigint(d["paper_id"]).alias("paper_id"),
-        to_bigint(d["user_id"]).alias("user_id"),
-        to_money(d["score"]).alias("total_score"),
-        to_bigint(d["duration_sec"]).alias("duration_sec"),
+        to_bigint(F.col("data")["id"]).alias("exam_id"),
+        to_bigint(F.col("data")["paper_id"]).alias("paper_id"),
+        to_bigint(F.col("data")["user_id"]).alias("user_id"),
+        to_money(F.col("data")["score"]).alias("total_score"),
+        to_bigint(F.col("data")["duration_sec"]).alias("duration_sec"),
         "change_type",
         "event_time",
     ).filter(F.col("exam_id").isNotNull())
@@ -249,13 +248,13 @@ def answers(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return table_changes(changes, "test_exam_question", ["insert"]).select(
         *POS,
         *keep,
-        to_bigint(d["exam_id"]).alias("exam_id"),
-        to_bigint(d["paper_id"]).alias("paper_id"),
-        to_bigint(d["question_id"]).alias("question_id"),
-        to_bigint(d["user_id"]).alias("user_id"),
-        d["answer"].alias("answer"),
-        d["is_correct"].alias("is_correct"),
-        to_money(d["score"]).alias("score"),
+        to_bigint(F.col("data")["exam_id"]).alias("exam_id"),
+        to_bigint(F.col("data")["paper_id"]).alias("paper_id"),
+        to_bigint(F.col("data")["question_id"]).alias("question_id"),
+        to_bigint(F.col("data")["user_id"]).alias("user_id"),
+        F.col("data")["answer"].alias("answer"),
+        F.col("data")["is_correct"].alias("is_correct"),
+        to_money(F.col("data")["score"]).alias("score"),
         "event_time",
     )
 

@@ -55,6 +55,18 @@ class Warehouse:
             self._cache[name] = build()
         return self._cache[name]
 
+    def persist_core(self) -> None:
+        """Keep the shared intermediates (parsed log, change rows, dimensions, sessions) across actions.
+
+        For jobs that run many actions over one Warehouse, such as the full
+        build; blocks lost with an executor are recomputed from lineage.
+        """
+        from pyspark import StorageLevel
+
+        for name in ("records", "changes", "dims", "sessions", "visits", "order_facts"):
+            df = getattr(self, name)()
+            self._cache[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
+
     def size(self, summary: str, default: str) -> str:
         return self.p["sizes"].get(summary, default)
 
