@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from campusflow.functions import json as J
 from campusflow.functions.time import from_millis, seconds_of, utc_date
 from campusflow.operators.ordered import first_per_key, next_in_key
-from campusflow.sources.topics import first_copies, text_key
+from campusflow.sources.topics import first_copies, spread, text_key
 
 SEQ = ["kafka_partition", "kafka_offset"]
 BY_TIME = ["ts", "kafka_partition", "kafka_offset"]
@@ -70,7 +70,7 @@ def log_records(app_log: DataFrame, detail: bool = False) -> DataFrame:
     parsed once, on the map side, and only the typed fields cross the shuffle
     that removes repeated deliveries.
     """
-    parsed = app_log.select(
+    parsed = spread(app_log).select(
         "kafka_partition", "kafka_offset", "kafka_time", "value", J.parse_object(F.col("value")).alias("_v")
     )
     fields = _log_fields(F.col("_v"), detail)
@@ -82,7 +82,9 @@ def log_records(app_log: DataFrame, detail: bool = False) -> DataFrame:
         F.col("_v").isNotNull().alias("_valid"),
         *[c.alias(n) for n, c in fields.items()],
     )
-    deduped = first_copies(projected, ["_valid", *fields.keys()])
+    # Validity travels as an aggregate, so its filter stays after the shuffle and the
+    # JSON is parsed once; the few invalid texts are dropped after deduplication.
+    deduped = first_copies(projected, list(fields.keys()), flags=["_valid"])
     return deduped.filter("_valid").drop("_valid")
 
 

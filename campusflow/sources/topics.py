@@ -29,7 +29,19 @@ def _packed_position() -> Column:
     return F.shiftleft(F.col("kafka_partition").cast("long"), _OFFSET_BITS) + F.col("kafka_offset")
 
 
-def first_copies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Give a topic scan at least one partition per core before the costly per-record parse.
+
+    Large inputs already arrive in many splits and are left alone; a small
+    table stored in few files would otherwise be parsed by a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def first_copies(records: DataFrame, fields: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
     """One row per distinct record text, at its first (kafka_partition, kafka_offset).
 
     ``records`` must hold ``_text_key`` (see ``text_key``), the three position
@@ -37,12 +49,15 @@ def first_copies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     by the digest and the fields is grouping by the text; only fixed-width
     aggregation buffers are used, so Spark runs a hash aggregate with a
     map-side combine and a text repeated many times never lands whole in one task.
-    Map and array-of-map fields must be carried as JSON text.
+    Map and array-of-map fields must be carried as JSON text.  ``flags`` are
+    boolean columns carried as aggregates rather than keys, so that a filter on
+    them stays after the aggregate instead of being pushed below it.
     """
     pos = _packed_position()
     grouped = records.groupBy("_text_key", *fields).agg(
         F.min(pos).alias("_pos"),
         F.min_by("kafka_time", pos).alias("kafka_time"),
+        *[F.max(c).alias(c) for c in flags],
     )
     mask = F.lit((1 << _OFFSET_BITS) - 1).cast("long")
     return grouped.select(
@@ -50,6 +65,7 @@ def first_copies(records: DataFrame, fields: Sequence[str]) -> DataFrame:
         (F.col("_pos").bitwiseAND(mask)).alias("kafka_offset"),
         "kafka_time",
         *fields,
+        *flags,
     )
 
 
