@@ -36,9 +36,10 @@ class Warehouse:
     plan branch; Spark reuses identical shuffle stages between branches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **params):
+    def __init__(self, spark: SparkSession, folder: str, shared: tuple[str, ...] = (), **params):
         self.spark = spark
         self.t = Tables(spark, folder)
+        self.shared = set(shared)
         self.p = {
             "bounce_within": "3 seconds",
             "order_within": "10 seconds",
@@ -52,7 +53,13 @@ class Warehouse:
 
     def _once(self, name, build):
         if name not in self._cache:
-            self._cache[name] = build()
+            df = build()
+            if name in self.shared:
+                # A base read by several branches of one job is computed once and
+                # read back, instead of each branch re-parsing the raw feeds.
+                ensure_checkpoint_dir(self.spark)
+                df = df.checkpoint(eager=True)
+            self._cache[name] = df
         return self._cache[name]
 
     def persist_core(self) -> None:
@@ -204,8 +211,31 @@ class Warehouse:
                                         self.size("question_answer_window", "2 hours"))
 
 
-def _w(spark: SparkSession, folder: str, **params) -> Warehouse:
-    return Warehouse(spark, folder, **params)
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Use the cluster's shared ``spark.checkpoint.dir``; only a session without one gets a local folder."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not named:
+        import tempfile
+
+        named = tempfile.mkdtemp(prefix="campusflow-")
+        spark.conf.set("spark.checkpoint.dir", named)
+    sc.setCheckpointDir(named)
+
+
+# Bases worth computing once per job: the parsed click log when a job reads it in
+# several branches, and order facts when several summaries read them.  The change
+# feed is re-read instead: it is small next to the log, and a re-read costs less
+# than writing and reading it back.
+LOG = ("records",)
+CHANGES = ()
+ORDERS = ("records", "order_facts")
+
+
+def _w(spark: SparkSession, folder: str, shared: tuple[str, ...] = (), **params) -> Warehouse:
+    return Warehouse(spark, folder, shared=shared, **params)
 
 
 # Parsing, rejects and raw reads
@@ -266,7 +296,7 @@ def dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def course_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).hierarchy()
+    return _w(spark, folder, CHANGES).hierarchy()
 
 
 # Facts
@@ -288,37 +318,37 @@ def cart_add_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_detail_facts(spark: SparkSession, folder: str, within="10 seconds") -> DataFrame:
-    return _w(spark, folder, order_within=within).order_facts()
+    return _w(spark, folder, CHANGES, order_within=within).order_facts()
 
 
 def payment_facts(spark: SparkSession, folder: str, within="1800 seconds") -> DataFrame:
-    return _w(spark, folder, payment_within=within).payment_facts()
+    return _w(spark, folder, CHANGES, payment_within=within).payment_facts()
 
 
 def exam_score_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).score_facts()
+    return _w(spark, folder, CHANGES).score_facts()
 
 
 def exam_answer_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).answer_facts()
+    return _w(spark, folder, CHANGES).answer_facts()
 
 
 def order_facts_keyed_export(spark: SparkSession, folder: str) -> DataFrame:
-    return X.keyed_export(_w(spark, folder).order_facts(), "order_detail_id")
+    return X.keyed_export(_w(spark, folder, CHANGES).order_facts(), "order_detail_id")
 
 
 def first_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.first_payments(_w(spark, folder).payment_facts())
+    return Q.first_payments(_w(spark, folder, CHANGES).payment_facts())
 
 
 def first_answer_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.first_answer_flags(_w(spark, folder).answer_facts())
+    return Q.first_answer_flags(_w(spark, folder, CHANGES).answer_facts())
 
 
 # Summaries
 
 def traffic_window(spark: SparkSession, folder: str, size="5 seconds", within="3 seconds") -> DataFrame:
-    return _w(spark, folder, bounce_within=within, sizes={"traffic_window": size}).traffic_window()
+    return _w(spark, folder, LOG, bounce_within=within, sizes={"traffic_window": size}).traffic_window()
 
 
 def keyword_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
@@ -346,73 +376,73 @@ def cart_user_window(spark: SparkSession, folder: str, size="5 seconds") -> Data
 
 
 def payment_user_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, sizes={"payment_user_window": size}).payment_user_window()
+    return _w(spark, folder, CHANGES, sizes={"payment_user_window": size}).payment_user_window()
 
 
 def course_order_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, sizes={"course_order_window": size}).course_order_window()
+    return _w(spark, folder, CHANGES, sizes={"course_order_window": size}).course_order_window()
 
 
 def source_province_order_window(spark: SparkSession, folder: str, size="10 seconds") -> DataFrame:
-    return _w(spark, folder, sizes={"source_province_order_window": size}).source_province_order_window()
+    return _w(spark, folder, CHANGES, sizes={"source_province_order_window": size}).source_province_order_window()
 
 
 def video_play_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, sizes={"video_play_window": size}).video_play_window()
+    return _w(spark, folder, CHANGES, sizes={"video_play_window": size}).video_play_window()
 
 
 def review_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, sizes={"review_window": size}).review_window()
+    return _w(spark, folder, CHANGES, sizes={"review_window": size}).review_window()
 
 
 def course_exam_window(spark: SparkSession, folder: str, size="2 hours") -> DataFrame:
-    return _w(spark, folder, sizes={"course_exam_window": size}).course_exam_window()
+    return _w(spark, folder, CHANGES, sizes={"course_exam_window": size}).course_exam_window()
 
 
 def paper_exam_window(spark: SparkSession, folder: str, size="2 hours") -> DataFrame:
-    return _w(spark, folder, sizes={"paper_exam_window": size}).paper_exam_window()
+    return _w(spark, folder, CHANGES, sizes={"paper_exam_window": size}).paper_exam_window()
 
 
 def paper_grade_window(spark: SparkSession, folder: str, size="2 hours") -> DataFrame:
-    return _w(spark, folder, sizes={"paper_grade_window": size}).paper_grade_window()
+    return _w(spark, folder, CHANGES, sizes={"paper_grade_window": size}).paper_grade_window()
 
 
 def question_answer_window(spark: SparkSession, folder: str, size="2 hours") -> DataFrame:
-    return _w(spark, folder, sizes={"question_answer_window": size}).question_answer_window()
+    return _w(spark, folder, CHANGES, sizes={"question_answer_window": size}).question_answer_window()
 
 
 # Reports
 
 def report_source_visitors(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_source_visitors(_w(spark, folder).traffic_window(), day)
+    return R.report_source_visitors(_w(spark, folder, LOG).traffic_window(), day)
 
 
 def report_source_sessions(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_source_sessions(_w(spark, folder).traffic_window(), day)
+    return R.report_source_sessions(_w(spark, folder, LOG).traffic_window(), day)
 
 
 def report_pages_per_session(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_pages_per_session(_w(spark, folder).traffic_window(), day)
+    return R.report_pages_per_session(_w(spark, folder, LOG).traffic_window(), day)
 
 
 def report_duration_per_session(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_duration_per_session(_w(spark, folder).traffic_window(), day)
+    return R.report_duration_per_session(_w(spark, folder, LOG).traffic_window(), day)
 
 
 def report_bounce_rate(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_bounce_rate(_w(spark, folder).traffic_window(), day)
+    return R.report_bounce_rate(_w(spark, folder, LOG).traffic_window(), day)
 
 
 def report_hourly_traffic(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_hourly_traffic(_w(spark, folder).traffic_window(), day)
+    return R.report_hourly_traffic(_w(spark, folder, LOG).traffic_window(), day)
 
 
 def report_visitor_type(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_visitor_type(_w(spark, folder).traffic_window(), day)
+    return R.report_visitor_type(_w(spark, folder, LOG).traffic_window(), day)
 
 
 def report_visitor_comparison(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_visitor_comparison(R.report_visitor_type(_w(spark, folder).traffic_window(), day))
+    return R.report_visitor_comparison(R.report_visitor_type(_w(spark, folder, LOG).traffic_window(), day))
 
 
 def report_keywords(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
@@ -424,75 +454,75 @@ def report_page_visitors(spark: SparkSession, folder: str, day=REPORT_DAY) -> Da
 
 
 def report_source_conversion(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    w = _w(spark, folder)
+    w = _w(spark, folder, LOG)
     return R.report_source_conversion(w.source_province_order_window(), w.source_visitor_window(), day)
 
 
 def report_province_orders(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_province_orders(_w(spark, folder).source_province_order_window(), day)
+    return R.report_province_orders(_w(spark, folder, CHANGES).source_province_order_window(), day)
 
 
 def report_total_amount(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_total_amount(_w(spark, folder).source_province_order_window(), day)
+    return R.report_total_amount(_w(spark, folder, CHANGES).source_province_order_window(), day)
 
 
 def report_order_users(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_order_users(_w(spark, folder).source_province_order_window(), day)
+    return R.report_order_users(_w(spark, folder, CHANGES).source_province_order_window(), day)
 
 
 def report_order_count(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_order_count(_w(spark, folder).source_province_order_window(), day)
+    return R.report_order_count(_w(spark, folder, CHANGES).source_province_order_window(), day)
 
 
 def report_course_orders(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_course_orders(_w(spark, folder).course_order_window(), day)
+    return R.report_course_orders(_w(spark, folder, CHANGES).course_order_window(), day)
 
 
 def report_subject_orders(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_subject_orders(_w(spark, folder).course_order_window(), day)
+    return R.report_subject_orders(_w(spark, folder, CHANGES).course_order_window(), day)
 
 
 def report_category_orders(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_category_orders(_w(spark, folder).course_order_window(), day)
+    return R.report_category_orders(_w(spark, folder, CHANGES).course_order_window(), day)
 
 
 def report_course_reviews(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_course_reviews(_w(spark, folder).review_window(), day)
+    return R.report_course_reviews(_w(spark, folder, CHANGES).review_window(), day)
 
 
 def report_user_changes(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    w = _w(spark, folder)
+    w = _w(spark, folder, LOG)
     return R.report_user_changes(w.active_user_window(), w.register_window(), day)
 
 
 def report_hourly_play(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_hourly_play(_w(spark, folder).video_play_window(), day)
+    return R.report_hourly_play(_w(spark, folder, CHANGES).video_play_window(), day)
 
 
 def report_play_totals(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_play_totals(_w(spark, folder).video_play_window(), day)
+    return R.report_play_totals(_w(spark, folder, CHANGES).video_play_window(), day)
 
 
 def report_course_exams(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_course_exams(_w(spark, folder).course_exam_window(), day)
+    return R.report_course_exams(_w(spark, folder, CHANGES).course_exam_window(), day)
 
 
 def report_paper_exams(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_paper_exams(_w(spark, folder).paper_exam_window(), day)
+    return R.report_paper_exams(_w(spark, folder, CHANGES).paper_exam_window(), day)
 
 
 def report_paper_grades(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_paper_grades(_w(spark, folder).paper_grade_window(), day)
+    return R.report_paper_grades(_w(spark, folder, CHANGES).paper_grade_window(), day)
 
 
 def report_question_answers(spark: SparkSession, folder: str, day=REPORT_DAY) -> DataFrame:
-    return R.report_question_answers(_w(spark, folder).question_answer_window(), day)
+    return R.report_question_answers(_w(spark, folder, CHANGES).question_answer_window(), day)
 
 
 def bounce_rate_by_source(spark: SparkSession, folder: str, within="3 seconds") -> DataFrame:
-    return R.bounce_rate_by_source(_w(spark, folder, bounce_within=within).traffic_window())
+    return R.bounce_rate_by_source(_w(spark, folder, LOG, bounce_within=within).traffic_window())
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    w = _w(spark, folder)
+    w = _w(spark, folder, ORDERS)
     return R.revenue_reconciliation(w.order_facts(), w.course_order_window(), w.source_province_order_window())

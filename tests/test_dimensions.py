@@ -1,8 +1,5 @@
 """Change rows, routing rules and dimension upserts on made-up feeds."""
 
-import datetime as dt
-from decimal import Decimal
-
 from conftest import change, topic
 
 from campusflow.operators import changelog as C
@@ -18,6 +15,7 @@ def rule(op, source, sink, cols, ts_ms, pk=None, before=None):
 
 
 def test_changelog_keeps_valid_changes_once(spark):
+    # Made-up feed: a repeated delivery, another database, markers, a null image, a delete and a JSON array.
     feed = topic(spark, [
         change("cart_info", {"id": 1, "cart_price": 10.5}, T0),
         change("cart_info", {"id": 1, "cart_price": 10.5}, T0),

@@ -11,6 +11,7 @@ def split(spark, values):
 
 
 def test_invalid_rows_go_to_rejects_and_do_not_fail(spark):
+    # "{bad" is deliberately broken JSON made up for this test.
     app_log = topic(spark, [log(page={"page_id": "home"}), "null", "{bad", None])
     assert [r.kind for r in L.log_split(app_log).collect()] == ["page"]
     rejects = sorted((r.kafka_offset, r.reason) for r in L.log_quarantine(app_log).collect())
