@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions import json as J
 from campusflow.functions.time import from_seconds
-from campusflow.sources.topics import first_copies, spread, text_key
+from campusflow.sources.topics import first_copies, spread, stop_pushdown, text_key
 
 DATABASE = "campus"
 CHANGE_TYPES = ("insert", "update", "bootstrap-insert")
@@ -63,7 +63,7 @@ def parse_changes(
         J.get(v, "$.old", "map<string,string>").alias("old"),
     )
     valid = (F.col("_database") == database) & F.col("change_type").isin(*types) & F.col("data").isNotNull()
-    return rows.filter(valid).drop("_database")
+    return stop_pushdown(rows).filter(valid).drop("_database")
 
 
 def changelog_rejects(feed: DataFrame) -> DataFrame:

@@ -130,7 +130,12 @@ def record_kind() -> Column:
 
 def repaired_records(app_log: DataFrame, detail: bool = False) -> DataFrame:
     """Valid, deduplicated records with the repaired ``is_new``, ``kind`` and ``event_time``."""
-    recs = repair_new_flags(log_records(app_log, detail))
+    return repair_records(log_records(app_log, detail))
+
+
+def repair_records(records: DataFrame) -> DataFrame:
+    """``log_records`` output with the repaired ``is_new``, ``kind`` and ``event_time``."""
+    recs = repair_new_flags(records)
     return recs.withColumn("kind", record_kind()).withColumn("event_time", from_millis(F.col("ts")))
 
 

@@ -30,7 +30,7 @@ SUMMARIES = [
 
 def build(spark: SparkSession, inputs: str, output: str, **params) -> dict[str, str]:
     """Write facts, rejects, dimensions and summaries under ``output``; return table name to path."""
-    w = Warehouse(spark, inputs, **params)
+    w = Warehouse(spark, inputs, shared=(), **params)
     w.persist_core()
     out = output.rstrip("/")
     paths: dict[str, str] = {}

@@ -36,9 +36,12 @@ class Warehouse:
     plan branch; Spark reuses identical shuffle stages between branches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shared: tuple[str, ...] = (), **params):
+    def __init__(self, spark: SparkSession, folder: str, shared: tuple[str, ...] = ("log_records",), **params):
         self.spark = spark
         self.t = Tables(spark, folder)
+        # The parsed, deduplicated click log feeds the new-visitor repair twice
+        # (per-device first records and the records themselves), so it is
+        # computed once per job by default.
         self.shared = set(shared)
         self.p = {
             "bounce_within": "3 seconds",
@@ -70,7 +73,7 @@ class Warehouse:
         """
         from pyspark import StorageLevel
 
-        for name in ("records", "changes", "dims", "sessions", "visits", "order_facts"):
+        for name in ("log_records", "records", "changes", "dims", "sessions", "visits", "order_facts"):
             df = getattr(self, name)()
             self._cache[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -78,14 +81,20 @@ class Warehouse:
         return self.p["sizes"].get(summary, default)
 
     # Click log
+    def log_records(self) -> DataFrame:
+        return self._once("log_records", lambda: L.log_records(self.t.app_log))
+
     def records(self) -> DataFrame:
-        return self._once("records", lambda: L.repaired_records(self.t.app_log))
+        return self._once("records", lambda: L.repair_records(self.log_records()))
 
     def pages(self) -> DataFrame:
         return self._once("pages", lambda: self.records().filter(F.col("kind") == "page"))
 
     def sessions(self) -> DataFrame:
-        return self._once("sessions", lambda: L.session_sources(self.t.app_log))
+        def build():
+            recs = self.log_records().filter(F.col("sid").isNotNull() & (F.col("sid") != ""))
+            return L.first_per_key(recs, ["sid"], L.BY_TIME, ["sc"])
+        return self._once("sessions", build)
 
     def visits(self) -> DataFrame:
         def build():
@@ -229,12 +238,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 # several branches, and order facts when several summaries read them.  The change
 # feed is re-read instead: it is small next to the log, and a re-read costs less
 # than writing and reading it back.
-LOG = ("records",)
-CHANGES = ()
-ORDERS = ("records", "order_facts")
+LOG = ("log_records", "records")
+CHANGES = ("log_records",)
+ORDERS = ("log_records", "order_facts")
 
 
-def _w(spark: SparkSession, folder: str, shared: tuple[str, ...] = (), **params) -> Warehouse:
+def _w(spark: SparkSession, folder: str, shared: tuple[str, ...] = ("log_records",), **params) -> Warehouse:
     return Warehouse(spark, folder, shared=shared, **params)
 
 

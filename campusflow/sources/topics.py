@@ -29,6 +29,19 @@ def _packed_position() -> Column:
     return F.shiftleft(F.col("kafka_partition").cast("long"), _OFFSET_BITS) + F.col("kafka_offset")
 
 
+def stop_pushdown(df: DataFrame) -> DataFrame:
+    """Keep later filters above this point.
+
+    Filters on the parsed fields of a record would otherwise be pushed below
+    the deduplication and the parse, down to the scan, so that every record
+    is parsed twice (once to filter, once to project) and before the input is
+    spread over the cores.  The fields are re-emitted by a generator, which
+    filters on its output cannot pass.
+    """
+    cols = df.columns
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a topic scan at least one partition per core before the costly per-record parse.
 
@@ -60,13 +73,14 @@ def first_copies(records: DataFrame, fields: Sequence[str], flags: Sequence[str]
         *[F.max(c).alias(c) for c in flags],
     )
     mask = F.lit((1 << _OFFSET_BITS) - 1).cast("long")
-    return grouped.select(
+    out = grouped.select(
         F.shiftright("_pos", _OFFSET_BITS).cast("int").alias("kafka_partition"),
         (F.col("_pos").bitwiseAND(mask)).alias("kafka_offset"),
         "kafka_time",
         *fields,
         *flags,
     )
+    return stop_pushdown(out)
 
 
 def read_from_offsets(topic: DataFrame, offsets: Mapping[int, int] | None = None) -> DataFrame:

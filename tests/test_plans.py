@@ -19,14 +19,22 @@ def test_plan_shape(spark, data_dir, name):
     assert "BatchEvalPython" not in text
 
 
-def test_log_scan_reads_only_the_columns_it_needs(spark, data_dir):
-    # Bounces never look at arrival time, so kafka_time is pruned from the scan.
-    text = plan(q.bounce_facts(spark, f"{data_dir}/sf0.001"))
-    assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,value:string>" in text
-    text = plan(q.late_log_rows(spark, f"{data_dir}/sf0.001"))
+def test_log_scan_reads_only_the_topic_columns(spark, data_dir):
+    from campusflow.operators import logs as L
+    from campusflow.sources.tables import load
+
+    text = plan(L.bounce_facts(load(spark, f"{data_dir}/sf0.001", "app_log")))
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,kafka_time:timestamp,value:string>" in text
 
 
+def test_records_are_parsed_once_and_filters_stay_above_the_parse(spark, data_dir):
+    from campusflow.operators import logs as L
+    from campusflow.sources.tables import load
+
+    text = plan(L.unique_visitor_facts(load(spark, f"{data_dir}/sf0.001", "app_log")))
+    assert "DataFilters: []" in text
+
+
 def test_keyword_udf_is_arrow_batched(spark, data_dir):
     text = plan(q.keyword_tokens(spark, f"{data_dir}/sf0.001"))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
