@@ -199,3 +199,25 @@ def source_names(config_feed: DataFrame) -> DataFrame:
     ).filter(F.col("id").isNotNull())
     latest = F.max_by(F.struct("source_site", "source_url"), order_struct(["ts_ms", "kafka_partition", "kafka_offset"]))
     return rows.groupBy("id").agg(latest.alias("_l")).select("id", "_l.source_site", "_l.source_url")
+
+
+def lookup(facts: DataFrame, dim: DataFrame, key: str, dim_key: str, columns: list[str],
+           on_missing: str = "drop") -> DataFrame:
+    """Attach ``columns`` of the dimension row whose ``dim_key`` equals the fact's ``key``.
+
+    ``on_missing`` decides what a fact without a dimension row becomes:
+    'drop' removes it, 'null' keeps it with null columns, 'error' fails the
+    job.  The dimension must have one row per key (``dimension`` gives that).
+    Spark broadcasts the dimension when its measured size is small and
+    shuffles both sides otherwise.
+    """
+    if on_missing not in ("drop", "null", "error"):
+        raise ValueError(f"on_missing must be drop, null or error, not {on_missing!r}")
+    d = dim.select(F.col(dim_key).alias("_lookup_key"), *columns, F.lit(True).alias("_found"))
+    how = "inner" if on_missing == "drop" else "left"
+    out = facts.join(d, facts[key] == d["_lookup_key"], how)
+    if on_missing == "error":
+        # A filter is always evaluated, unlike a column that is dropped afterwards.
+        missing = F.raise_error(F.concat(F.lit("no dimension row for key "), F.col(key).cast("string")))
+        out = out.filter(F.when(F.col("_found").isNull(), missing.cast("boolean")).otherwise(F.lit(True)))
+    return out.drop("_lookup_key", "_found")

@@ -28,3 +28,16 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return load(self.spark, self.folder, name)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower: int = 0, upper: int = 0, partitions: int = 1) -> DataFrame:
+    """A lookup table read over JDBC (for example the source or province table of the business database).
+
+    With ``partition_column`` the read is split into ``partitions`` range queries.
+    """
+    props = dict(properties or {})
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions, properties=props)
+    return spark.read.jdbc(url, table, properties=props)

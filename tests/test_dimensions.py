@@ -95,3 +95,15 @@ def test_course_hierarchy_keeps_courses_with_missing_links(spark):
     ], "sink_table string, pk string, row map<string,string>")
     got = sorted(tuple(r) for r in D.course_hierarchy(dims).collect())
     assert got == [(1, "c1", 10, "s", 100, "k"), (2, "c2", 99, None, None, None)]
+
+
+def test_lookup_miss_policies(spark):
+    import pytest
+
+    facts = spark.createDataFrame([(1, "a"), (2, "b")], "video_id bigint, x string")
+    dim = spark.createDataFrame([(1, 10)], "pk bigint, chapter_id bigint")
+    assert D.lookup(facts, dim, "video_id", "pk", ["chapter_id"]).count() == 1
+    kept = sorted(tuple(r) for r in D.lookup(facts, dim, "video_id", "pk", ["chapter_id"], "null").collect())
+    assert kept == [(1, "a", 10), (2, "b", None)]
+    with pytest.raises(Exception):
+        D.lookup(facts, dim, "video_id", "pk", ["chapter_id"], "error").collect()
