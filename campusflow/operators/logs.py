@@ -276,17 +276,26 @@ def late_log_rows(app_log: DataFrame, window="5 seconds", delay="15 seconds", bu
     Arrival order is kafka_time.  A record's mark is the largest ts among page
     records that arrived strictly earlier; its watermark is mark - delay; it
     is late when its window end is at or before the watermark.
+    """
+    pages = page_records(app_log).select("kafka_partition", "kafka_offset", "ts", "event_time", "kafka_time")
+    return late_rows(pages, window, delay, bucket)
+
 
-    The running maximum is computed per arrival bucket (a window over the
-    bucket's rows) and across buckets (a prefix maximum over one row per
-    bucket), so no task holds more than one bucket of arrivals.
+def late_rows(pages: DataFrame, window="5 seconds", delay="15 seconds", bucket="1 minute",
+              prior_mark_ms: int | None = None) -> DataFrame:
+    """``late_log_rows`` over page records (kafka_partition, kafka_offset, ts, event_time, kafka_time).
+
+    ``prior_mark_ms`` is the largest ts of records that arrived before all of
+    ``pages`` (a stream's earlier micro-batches).  The running maximum is
+    computed per arrival bucket (a window over the bucket's rows) and across
+    buckets (a prefix maximum over one row per bucket), so no task holds more
+    than one bucket of arrivals.
     """
     size_ms = seconds_of(window) * 1000
     delay_ms = seconds_of(delay) * 1000
     bucket_us = seconds_of(bucket) * 1_000_000
-    pages = page_records(app_log).select(
-        "kafka_partition", "kafka_offset", "ts", "event_time", F.unix_micros("kafka_time").alias("_arr")
-    )
+    pages = pages.select("kafka_partition", "kafka_offset", "ts", "event_time",
+                         F.unix_micros("kafka_time").alias("_arr"))
     pages = pages.withColumn("_b", F.floor(F.col("_arr") / bucket_us))
     inside = Window.partitionBy("_b").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
     pages = pages.withColumn("_mark_in", F.max("ts").over(inside))
@@ -295,7 +304,8 @@ def late_log_rows(app_log: DataFrame, window="5 seconds", delay="15 seconds", bu
     prefix = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select("_b", F.max("_bmax").over(prefix).alias("_mark_before"))
     joined = pages.join(before, "_b", "left")
-    mark = F.greatest(F.col("_mark_in"), F.col("_mark_before"))
+    prior = F.lit(prior_mark_ms).cast("long")
+    mark = F.greatest(F.col("_mark_in"), F.col("_mark_before"), prior)
     window_end = (F.floor(F.col("ts") / size_ms) + 1) * size_ms
     out = joined.select(
         "kafka_partition",
