@@ -22,6 +22,7 @@ from campusflow.operators import logs as L
 from campusflow.operators import reports as R
 from campusflow.operators import sequences as Q
 from campusflow.operators import summaries as S
+from campusflow.sources.sinks import materialize
 from campusflow.sources.tables import Tables
 from campusflow.sources.topics import read_from_offsets
 
@@ -50,6 +51,7 @@ class Warehouse:
             "gap_days": 3,
             "dictionary": None,
             "sizes": {},
+            "materialize": None,
         }
         self.p.update(params)
         self._cache: dict[str, DataFrame] = {}
@@ -57,14 +59,33 @@ class Warehouse:
     def _once(self, name, build):
         if name not in self._cache:
             df = build()
-            if name in self.shared:
+            if name in self.shared and self._worth_materializing(name):
                 # A base read by several branches of one job is computed once and
                 # read back, instead of each branch re-parsing the raw feeds.
-                ensure_checkpoint_dir(self.spark)
-                df = df.checkpoint(eager=True)
+                df = materialize(df)
             self._cache[name] = df
         return self._cache[name]
 
+    # The raw feed each shareable base is parsed from.
+    _SOURCES = {"log_records": "app_log", "records": "app_log", "changes": "db_changes",
+                "order_facts": "db_changes"}
+
+    def _worth_materializing(self, name: str) -> bool:
+        """Whether to write a shared base once rather than recompute it per branch.
+
+        The click log always is: parsing its JSON and removing redeliveries is
+        the costliest step of every log job.  Bases of the change feed are when
+        re-reading the feed is a multi-wave job (more input splits than the
+        cluster has cores); a smaller feed is re-parsed, which costs less than
+        writing and reading back an intermediate table.
+        """
+        if self.p.get("materialize") is not None:
+            return bool(self.p["materialize"])
+        if self._SOURCES.get(name) == "app_log":
+            return True
+        feed = getattr(self.t, self._SOURCES.get(name, "db_changes"))
+        return feed.rdd.getNumPartitions() > self.spark.sparkContext.defaultParallelism
+
     def persist_core(self) -> None:
         """Keep the shared intermediates (parsed log, change rows, dimensions, sessions) across actions.
 
@@ -220,27 +241,13 @@ class Warehouse:
                                         self.size("question_answer_window", "2 hours"))
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the cluster's shared ``spark.checkpoint.dir``; only a session without one gets a local folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if not named:
-        import tempfile
-
-        named = tempfile.mkdtemp(prefix="campusflow-")
-        spark.conf.set("spark.checkpoint.dir", named)
-    sc.setCheckpointDir(named)
-
-
 # Bases worth computing once per job: the parsed click log when a job reads it in
-# several branches, and order facts when several summaries read them.  The change
-# feed is re-read instead: it is small next to the log, and a re-read costs less
-# than writing and reading it back.
+# several branches, the parsed change feed when facts read several of its tables
+# (order lines, orders, payments, exams), and order facts when several summaries
+# read them.  Each is written once to the checkpoint directory and read back.
 LOG = ("log_records", "records")
-CHANGES = ("log_records",)
-ORDERS = ("log_records", "order_facts")
+CHANGES = ("log_records", "changes")
+ORDERS = ("log_records", "changes", "order_facts")
 
 
 def _w(spark: SparkSession, folder: str, shared: tuple[str, ...] = ("log_records",), **params) -> Warehouse:

@@ -32,6 +32,42 @@ def read_summary(spark, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def checkpoint_dir(spark) -> str:
+    """The session's shared checkpoint directory (``spark.checkpoint.dir``), registered with the context.
+
+    Only a session that names none (a local run) gets a private temporary folder.
+    """
+    import tempfile
+
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir") \
+        or sc.getCheckpointDir()
+    if not root:
+        root = tempfile.mkdtemp(prefix="campusflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
+def scratch_folder(spark) -> str:
+    """A fresh folder under the session's checkpoint directory."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/campusflow-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint directory and continue from there.
+
+    Cuts the lineage of an intermediate that several branches of a job read:
+    each branch then reads the checkpointed rows instead of recomputing them,
+    and a lost executor does not send the job back to the raw feed.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_facts(facts: DataFrame, path: str) -> None:
     facts.write.mode("overwrite").parquet(path)
 
