@@ -5,7 +5,7 @@ from conftest import change, topic
 from campusflow.operators import changelog as C
 from campusflow.operators import dimensions as D
 
-T0 = 1_749_000_000  # seconds
+BASE_TS = 1_749_000_000  # seconds
 
 
 def rule(op, source, sink, cols, ts_ms, pk=None, before=None):
@@ -17,13 +17,13 @@ def rule(op, source, sink, cols, ts_ms, pk=None, before=None):
 def test_changelog_keeps_valid_changes_once(spark):
     # Made-up feed: a repeated delivery, another database, markers, a null image, a delete and a JSON array.
     feed = topic(spark, [
-        change("cart_info", {"id": 1, "cart_price": 10.5}, T0),
-        change("cart_info", {"id": 1, "cart_price": 10.5}, T0),
-        change("cart_info", {"id": 2}, T0, database="campus_audit"),
-        change("cart_info", {}, T0, type_="bootstrap-start"),
-        change("cart_info", {}, T0, type_="bootstrap-insert"),
-        {"database": "campus", "table": "cart_info", "type": "insert", "ts": T0, "data": None},
-        change("cart_info", {"id": 3}, T0, type_="delete"),
+        change("cart_info", {"id": 1, "cart_price": 10.5}, BASE_TS),
+        change("cart_info", {"id": 1, "cart_price": 10.5}, BASE_TS),
+        change("cart_info", {"id": 2}, BASE_TS, database="campus_audit"),
+        change("cart_info", {}, BASE_TS, type_="bootstrap-start"),
+        change("cart_info", {}, BASE_TS, type_="bootstrap-insert"),
+        {"database": "campus", "table": "cart_info", "type": "insert", "ts": BASE_TS, "data": None},
+        change("cart_info", {"id": 3}, BASE_TS, type_="delete"),
         "[1]",
     ])
     rows = sorted((r.kafka_offset, r.change_type, dict(r.data)) for r in C.changelog_rows(feed).collect())
@@ -35,10 +35,10 @@ def test_upsert_last_write_wins_and_absent_columns_become_null(spark):
     config = topic(spark, [rule("r", "course_info", "dim_course_info", cols, 0)])
     catalog = topic(spark, [
         change("course_info", {"id": 1, "course_name": "a", "subject_id": 5, "origin_price": 9.9, "deleted": "0"},
-               T0, "bootstrap-insert"),
-        change("course_info", {"id": 1, "course_name": "b"}, T0 + 10, "update"),
-        change("course_info", {"id": 1}, T0 + 20, "delete"),
-        change("course_info", {"id": 2, "course_name": "c"}, T0, "bootstrap-insert"),
+               BASE_TS, "bootstrap-insert"),
+        change("course_info", {"id": 1, "course_name": "b"}, BASE_TS + 10, "update"),
+        change("course_info", {"id": 1}, BASE_TS + 20, "delete"),
+        change("course_info", {"id": 2, "course_name": "c"}, BASE_TS, "bootstrap-insert"),
     ])
     got = {r.id: (r.course_name, r.subject_id, r.origin_price) for r in D.dimension_upsert(catalog).collect()}
     assert got == {1: ("b", None, None), 2: ("c", None, None)}
@@ -57,7 +57,7 @@ def test_upsert_is_idempotent(spark):
 
 
 def test_rules_apply_by_event_time(spark):
-    ms = T0 * 1000
+    ms = BASE_TS * 1000
     config = topic(spark, [
         rule("r", "video_info", "dim_video_info", "id,chapter_id", ms),
         rule("u", "video_info", "dim_video_info", "id,chapter_id,video_name,video_name", ms + 100_000),
@@ -66,11 +66,11 @@ def test_rules_apply_by_event_time(spark):
         {"op": "r", "ts_ms": ms, "source": {"table": "base_source"}, "after": {"id": 1, "source_site": "x"}},
     ])
     catalog = topic(spark, [
-        change("video_info", {"id": 1, "chapter_id": 7, "video_name": "v"}, T0 - 10),
-        change("video_info", {"id": 2, "chapter_id": 8, "video_name": "w"}, T0 + 50),
-        change("video_info", {"id": 3, "chapter_id": 9, "video_name": "x"}, T0 + 150),
-        change("video_info", {"id": 4, "chapter_id": 9, "video_name": "y"}, T0 + 250),
-        change("other", {"id": 5}, T0 + 50),
+        change("video_info", {"id": 1, "chapter_id": 7, "video_name": "v"}, BASE_TS - 10),
+        change("video_info", {"id": 2, "chapter_id": 8, "video_name": "w"}, BASE_TS + 50),
+        change("video_info", {"id": 3, "chapter_id": 9, "video_name": "x"}, BASE_TS + 150),
+        change("video_info", {"id": 4, "chapter_id": 9, "video_name": "y"}, BASE_TS + 250),
+        change("other", {"id": 5}, BASE_TS + 50),
     ])
     got = {r.pk: dict(r.row) for r in D.dimension_sync(catalog, config).collect()}
     assert got == {"2": {"id": "2", "chapter_id": "8"},

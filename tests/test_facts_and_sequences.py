@@ -10,45 +10,45 @@ from campusflow.operators import facts as X
 from campusflow.operators import logs as L
 from campusflow.operators import sequences as Q
 
-T0 = 1_749_000_000
+BASE_TS = 1_749_000_000
 
 
 def snapshots(spark):
     sources = spark.createDataFrame([(1, "Site A", "https://a/")], "id bigint, source_site string, source_url string")
-    provinces = spark.createDataFrame([(3, "P3")], "id bigint, name string")
+    provinces = spark.createDataFrame([(3, "Prov 3")], "id bigint, name string")
     return sources, provinces
 
 
 def test_one_fact_per_order_line_whatever_the_session_length(spark):
-    app_log = topic(spark, [log(sid="s1", sc="1", ts=(T0 - 9) * 1000), log(sid="s1", sc="2", ts=(T0 - 5) * 1000),
-                            log(sid="s1", sc="2", ts=(T0 - 2) * 1000)])
+    app_log = topic(spark, [log(sid="s1", sc="1", ts=(BASE_TS - 9) * 1000), log(sid="s1", sc="2", ts=(BASE_TS - 5) * 1000),
+                            log(sid="s1", sc="2", ts=(BASE_TS - 2) * 1000)])
     db = topic(spark, [
-        change("order_info", {"id": 1, "province_id": 3, "session_id": "s1"}, T0),
-        change("order_detail", {"id": 11, "order_id": 1, "user_id": 7, "course_id": 5, "final_amount": 10.50}, T0),
-        change("order_detail", {"id": 12, "order_id": 1, "user_id": 7, "course_id": 6, "final_amount": 1}, T0 + 11),
-        change("payment_info", {"order_id": 1, "payment_status": 1602, "payment_type": "1101"}, T0 + 20),
-        change("payment_info", {"order_id": 1, "payment_status": 1602, "payment_type": "1101"}, T0 + 30, "update"),
+        change("order_info", {"id": 1, "province_id": 3, "session_id": "s1"}, BASE_TS),
+        change("order_detail", {"id": 11, "order_id": 1, "user_id": 7, "course_id": 5, "final_amount": 10.50}, BASE_TS),
+        change("order_detail", {"id": 12, "order_id": 1, "user_id": 7, "course_id": 6, "final_amount": 1}, BASE_TS + 11),
+        change("payment_info", {"order_id": 1, "payment_status": 1602, "payment_type": "1101"}, BASE_TS + 20),
+        change("payment_info", {"order_id": 1, "payment_status": 1602, "payment_type": "1101"}, BASE_TS + 30, "update"),
     ])
     sources, provinces = snapshots(spark)
     changes = C.changelog_rows(db)
     facts = X.order_detail_facts(changes, L.session_sources(app_log), sources, provinces)
     rows = facts.collect()
     assert [(r.order_detail_id, r.split_final_amount, r.source_code, r.province_name) for r in rows] == \
-        [(11, Decimal("10.50"), "1", "P3")]
+        [(11, Decimal("10.50"), "1", "Prov 3")]
     pays = X.payment_facts(changes, facts, "25 seconds").collect()
-    assert [(p.order_detail_id, int(p.event_time.timestamp())) for p in pays] == [(11, T0 + 20)]
+    assert [(p.order_detail_id, int(p.event_time.timestamp())) for p in pays] == [(11, BASE_TS + 20)]
     assert X.payment_facts(changes, facts, "15 seconds").count() == 0
 
 
 def test_exam_facts_use_latest_totals_and_join_paper_and_question(spark):
     db = topic(spark, [
-        change("test_exam", {"id": 1, "paper_id": 9, "user_id": 7, "score": 60, "duration_sec": 100}, T0),
-        change("test_exam", {"id": 1, "paper_id": 9, "user_id": 7, "score": 75, "duration_sec": 100}, T0 + 50,
+        change("test_exam", {"id": 1, "paper_id": 9, "user_id": 7, "score": 60, "duration_sec": 100}, BASE_TS),
+        change("test_exam", {"id": 1, "paper_id": 9, "user_id": 7, "score": 75, "duration_sec": 100}, BASE_TS + 50,
                "update"),
         change("test_exam_question", {"exam_id": 1, "paper_id": 9, "question_id": 4, "user_id": 7,
-                                      "is_correct": "1", "score": 2}, T0),
+                                      "is_correct": "1", "score": 2}, BASE_TS),
         change("test_exam_question", {"exam_id": 2, "paper_id": 8, "question_id": 4, "user_id": 7,
-                                      "is_correct": "0", "score": 0}, T0),
+                                      "is_correct": "0", "score": 0}, BASE_TS),
     ])
     dims = spark.createDataFrame([
         ("dim_test_paper", "9", {"course_id": "5"}),
@@ -58,7 +58,7 @@ def test_exam_facts_use_latest_totals_and_join_paper_and_question(spark):
     changes = C.changelog_rows(db)
     scores = X.exam_score_facts(changes, dims).collect()
     assert [(r.exam_id, r.course_id, r.total_score, int(r.event_time.timestamp())) for r in scores] == \
-        [(1, 5, Decimal("75.00"), T0)]
+        [(1, 5, Decimal("75.00"), BASE_TS)]
     answers = X.exam_answer_facts(changes, dims).collect()
     assert [(r.paper_id, r.score_value) for r in answers] == [(9, Decimal("2.00"))]
 
