@@ -88,6 +88,20 @@ def log_records(app_log: DataFrame, detail: bool = False) -> DataFrame:
     return deduped.filter("_valid").drop("_valid")
 
 
+# The rejected rows as standard SQL over a table ``app_log`` (DuckDB JSON functions),
+# an independent statement of what ``log_quarantine`` returns.
+REJECTED_LOG_ROWS_SQL = """
+SELECT kafka_partition, kafka_offset, value,
+       CASE WHEN value IS NULL THEN 'null'
+            WHEN NOT json_valid(value) OR trim(value, ' \t\r\n') = '' THEN 'not_json'
+            WHEN json_type(value::JSON) <> 'OBJECT' THEN 'not_object'
+       END AS reason
+FROM app_log
+WHERE value IS NULL OR NOT json_valid(value) OR trim(value, ' \t\r\n') = ''
+   OR json_type(value::JSON) <> 'OBJECT'
+"""
+
+
 def log_quarantine(app_log: DataFrame) -> DataFrame:
     """Rows whose value is not a JSON object, with the reason: null, not_json or not_object."""
     reason = J.reject_reason(F.col("value"))

@@ -83,6 +83,12 @@ def first_copies(records: DataFrame, fields: Sequence[str], flags: Sequence[str]
     return stop_pushdown(out)
 
 
+# Every row of a topic table read from its earliest offsets, as SQL over a table ``app_log``.
+APP_LOG_FROM_START_SQL = """
+SELECT 'app_log' AS topic, kafka_partition, kafka_offset, kafka_time, value FROM app_log
+"""
+
+
 def read_from_offsets(topic: DataFrame, offsets: Mapping[int, int] | None = None) -> DataFrame:
     """Rows at or after a start offset per partition; partitions not named start at the earliest.
 
