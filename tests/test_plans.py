@@ -53,3 +53,18 @@ def test_report_filter_reaches_the_written_summary(spark, tmp_path):
                                              read.register_ct.alias("back_ct")), read, 20250610).count() == 3
     pruned = sinks.read_summary(spark, str(tmp_path / "s"))
     assert pruned.filter("dt = date'2025-06-10'").count() == 1
+
+
+def test_hot_keys_are_bucketed_or_combined(spark, data_dir):
+    import re
+
+    from campusflow.operators import logs as L
+    from campusflow.sources.tables import load
+
+    app_log = load(spark, f"{data_dir}/sf0.001", "app_log")
+    text = plan(L.bounce_facts(app_log))
+    # The per-device ordering runs per (device, time bucket); only the small link table is per device.
+    assert re.search(r"hashpartitioning\(mid#\d+, _bucket#\d+L?", text)
+    visits = plan(L.unique_visitor_facts(app_log))
+    # Daily first visits are an aggregate with a partial (map-side) step, not a window.
+    assert "partial_min_by" in visits and "Window [" not in visits
