@@ -248,17 +248,26 @@ def fact_tables(app_log: DataFrame) -> dict[str, DataFrame]:
 
 def session_sources(app_log: DataFrame) -> DataFrame:
     """Per non-empty session id: the traffic source code of the session's earliest record."""
-    recs = log_records(app_log).filter(F.col("sid").isNotNull() & (F.col("sid") != ""))
+    return sessions_of(log_records(app_log))
+
+
+def sessions_of(records: DataFrame) -> DataFrame:
+    """``session_sources`` over parsed records (``log_records``)."""
+    recs = records.filter(F.col("sid").isNotNull() & (F.col("sid") != ""))
     return first_per_key(recs, ["sid"], BY_TIME, ["sc"])
 
 
 def unique_visitor_facts(app_log: DataFrame) -> DataFrame:
     """Daily first visits: each logged-in user's earliest page record of each UTC day."""
-    pages = page_records(app_log).filter(F.col("uid").isNotNull() & (F.col("uid") != ""))
+    return first_visits(page_records(app_log))
+
+
+def first_visits(pages: DataFrame) -> DataFrame:
+    """``unique_visitor_facts`` over repaired page records."""
+    pages = pages.filter(F.col("uid").isNotNull() & (F.col("uid") != ""))
     pages = pages.withColumn("dt", utc_date(F.col("event_time")))
     cols = ["mid", "sid", "sc", "vc", "ch", "ar", "page_id", "is_new", "event_time", "kafka_partition", "kafka_offset"]
-    first = first_per_key(pages, ["uid", "dt"], BY_TIME, cols)
-    return first
+    return first_per_key(pages, ["uid", "dt"], BY_TIME, cols)
 
 
 def bounce_facts(app_log: DataFrame, within="3 seconds", bucket="1 hour") -> DataFrame:
@@ -268,11 +277,12 @@ def bounce_facts(app_log: DataFrame, within="3 seconds", bucket="1 hour") -> Dat
     device's next page record is also an entry, comes ``within`` or more after
     it, or does not exist.
     """
-    pages = page_records(app_log).filter(F.col("mid").isNotNull() & (F.col("mid") != ""))
-    return bounces(pages, within, bucket)
+    return bounces(page_records(app_log), within, bucket)
 
 
 def bounces(pages: DataFrame, within="3 seconds", bucket="1 hour") -> DataFrame:
+    """``bounce_facts`` over repaired page records."""
+    pages = pages.filter(F.col("mid").isNotNull() & (F.col("mid") != ""))
     within_ms = seconds_of(within) * 1000
     entry = F.col("last_page_id").isNull() | (F.col("last_page_id") == "")
     pages = pages.withColumn("_entry", entry)

@@ -112,25 +112,13 @@ class Warehouse:
         return self._once("pages", lambda: self.records().filter(F.col("kind") == "page"))
 
     def sessions(self) -> DataFrame:
-        def build():
-            recs = self.log_records().filter(F.col("sid").isNotNull() & (F.col("sid") != ""))
-            return L.first_per_key(recs, ["sid"], L.BY_TIME, ["sc"])
-        return self._once("sessions", build)
+        return self._once("sessions", lambda: L.sessions_of(self.log_records()))
 
     def visits(self) -> DataFrame:
-        def build():
-            pages = self.pages().filter(F.col("uid").isNotNull() & (F.col("uid") != ""))
-            pages = pages.withColumn("dt", L.utc_date(F.col("event_time")))
-            cols = ["mid", "sid", "sc", "vc", "ch", "ar", "page_id", "is_new", "event_time",
-                    "kafka_partition", "kafka_offset"]
-            return L.first_per_key(pages, ["uid", "dt"], L.BY_TIME, cols)
-        return self._once("visits", build)
+        return self._once("visits", lambda: L.first_visits(self.pages()))
 
     def bounces(self) -> DataFrame:
-        def build():
-            pages = self.pages().filter(F.col("mid").isNotNull() & (F.col("mid") != ""))
-            return L.bounces(pages, self.p["bounce_within"])
-        return self._once("bounces", build)
+        return self._once("bounces", lambda: L.bounces(self.pages(), self.p["bounce_within"]))
 
     def keyword_tokens(self) -> DataFrame:
         def build():
