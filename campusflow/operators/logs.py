@@ -93,12 +93,13 @@ def log_records(app_log: DataFrame, detail: bool = False) -> DataFrame:
 REJECTED_LOG_ROWS_SQL = """
 SELECT kafka_partition, kafka_offset, value,
        CASE WHEN value IS NULL THEN 'null'
-            WHEN NOT json_valid(value) OR trim(value, ' \t\r\n') = '' THEN 'not_json'
-            WHEN json_type(value::JSON) <> 'OBJECT' THEN 'not_object'
+            WHEN NOT json_valid(value) THEN 'not_json'
+            ELSE 'not_object'
        END AS reason
 FROM app_log
-WHERE value IS NULL OR NOT json_valid(value) OR trim(value, ' \t\r\n') = ''
-   OR json_type(value::JSON) <> 'OBJECT'
+WHERE CASE WHEN value IS NULL OR NOT json_valid(value) THEN true
+           ELSE json_type(value::JSON) <> 'OBJECT'
+      END
 """
 
 
