@@ -62,18 +62,20 @@ def _log_fields(v: Column, detail: bool) -> dict[str, Column]:
     return fields
 
 
-def log_records(app_log: DataFrame, detail: bool = False) -> DataFrame:
+def log_records(app_log: DataFrame, detail: bool = False, fields: list[str] | None = None) -> DataFrame:
     """Valid click-log records, one per distinct text, with typed fields.
 
     Columns: kafka_partition, kafka_offset, kafka_time and the fields of
-    ``_log_fields`` (plus JSON text of each part when ``detail``).  The JSON is
-    parsed once, on the map side, and only the typed fields cross the shuffle
-    that removes repeated deliveries.
+    ``_log_fields`` (plus JSON text of each part when ``detail``), or only
+    ``fields`` when given.  The JSON is parsed once, on the map side, and only
+    the typed fields cross the shuffle that removes repeated deliveries, so a
+    job that needs few fields should name them.
     """
     parsed = spread(app_log).select(
         "kafka_partition", "kafka_offset", "kafka_time", "value", J.parse_object(F.col("value")).alias("_v")
     )
-    fields = _log_fields(F.col("_v"), detail)
+    all_fields = _log_fields(F.col("_v"), detail)
+    fields = all_fields if fields is None else {n: all_fields[n] for n in fields}
     projected = parsed.select(
         "kafka_partition",
         "kafka_offset",
@@ -249,7 +251,7 @@ def fact_tables(app_log: DataFrame) -> dict[str, DataFrame]:
 
 def session_sources(app_log: DataFrame) -> DataFrame:
     """Per non-empty session id: the traffic source code of the session's earliest record."""
-    return sessions_of(log_records(app_log))
+    return sessions_of(log_records(app_log, fields=["sid", "sc", "ts"]))
 
 
 def sessions_of(records: DataFrame) -> DataFrame:

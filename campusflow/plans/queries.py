@@ -263,7 +263,8 @@ def log_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).sessions()
+    # A single pass that parses only the three fields it needs.
+    return L.session_sources(Tables(spark, folder).app_log)
 
 
 def unique_visitor_facts(spark: SparkSession, folder: str) -> DataFrame:
