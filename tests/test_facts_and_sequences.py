@@ -87,3 +87,16 @@ def test_first_payments_per_day_and_ever(spark):
     pays = spark.createDataFrame(rows, "user_id bigint, order_detail_id bigint, event_time timestamp")
     got = sorted((r.order_detail_id, r.is_first_ever) for r in Q.first_payments(pays).collect())
     assert got == [(2, True), (3, False)]
+
+
+def test_keyed_export_records(spark):
+    import json
+
+    facts = spark.createDataFrame(
+        [(11, Decimal("10.50"), dt.datetime(2025, 6, 4, 1, 20, tzinfo=dt.timezone.utc))],
+        "order_detail_id bigint, split_final_amount decimal(16,2), event_time timestamp")
+    row = X.keyed_export(facts, "order_detail_id").first()
+    assert row.key == '{"order_detail_id":11}'
+    value = json.loads(row.value, parse_float=Decimal)
+    assert value["order_detail_id"] == 11 and value["split_final_amount"] == Decimal("10.50")
+    assert dt.datetime.fromisoformat(value["event_time"]) == dt.datetime(2025, 6, 4, 1, 20, tzinfo=dt.timezone.utc)
