@@ -67,3 +67,11 @@ def test_tokenize_with_dictionary_takes_longest_words():
 def test_grade_bands(spark):
     df = spark.createDataFrame([(Decimal(x),) for x in ("59.9", "60", "70", "80")], "s decimal(16,2)")
     assert [r["b"] for r in df.select(grade_band(F.col("s")).alias("b")).collect()] == ["poor", "mid", "good", "great"]
+
+
+def test_keyword_udf_with_dictionary(spark):
+    from campusflow.functions.text import keyword_array
+
+    df = spark.createDataFrame([("机器学习入门",), ("Spark,spark SQL",), (None,)], "item string")
+    got = [sorted(r["k"]) for r in df.select(keyword_array(F.col("item"), ["机器", "机器学习", "入门"]).alias("k")).collect()]
+    assert got == [["入门", "机器学习"], ["spark", "sql"], []]
