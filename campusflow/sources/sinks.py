@@ -27,6 +27,17 @@ def write_summary(summary: DataFrame, path: str) -> None:
     )
 
 
+def write_summary_jdbc(summary: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                       batch_rows: int = 1024) -> None:
+    """Append a summary to a JDBC table (for a serving database), inserting ``batch_rows`` rows per batch.
+
+    Each executor writes its partitions directly; in a stream, call this from
+    ``foreachBatch`` on the batch's closed windows.
+    """
+    props = {"batchsize": str(batch_rows), **(properties or {})}
+    summary.withColumn("dt", utc_date(F.col("stt"))).write.mode("append").jdbc(url, table, properties=props)
+
+
 def read_summary(spark, path: str) -> DataFrame:
     """A summary written by ``write_summary``; filters on ``dt`` prune partitions."""
     return spark.read.parquet(path)
