@@ -19,3 +19,18 @@ def test_build_and_report_from_written_summaries(spark, data_dir, tmp_path):
         a = jobs.report_from_tables(spark, out, report, day)
         b = getattr(q, report)(spark, folder, day)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, report
+
+
+def test_summary_jdbc_round_trip(spark):
+    import datetime as dt
+
+    from campusflow.sources import sinks, tables
+
+    # An in-memory embedded database inside this process; it opens no port.
+    url = "jdbc:derby:memory:campusflow_tests;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    summary = spark.createDataFrame([(dt.datetime(2025, 6, 10, 1, tzinfo=dt.timezone.utc), 3)],
+                                    "stt timestamp, register_ct bigint")
+    sinks.write_summary_jdbc(summary, url, "REGISTER_WINDOW", props, batch_rows=2)
+    rows = tables.read_jdbc(spark, url, "REGISTER_WINDOW", props).collect()
+    assert [(r.register_ct, str(r.dt)) for r in rows] == [(3, "2025-06-10")]
