@@ -18,6 +18,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def evened(df: DataFrame) -> DataFrame:
+    """``df``, one row for each key of a join, dealt out evenly before that join deals it by key.
+
+    Spark splits the rows of a hot key among tasks only if both sides of the join come straight from a shuffle,
+    which the result of an aggregation by the same key does not.
+    """
+    return df.hint("rebalance")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest id reachable from each id that occurs in ``links`` (a long, b long): rows (id, component).
 
@@ -32,10 +41,10 @@ def components(links: DataFrame) -> DataFrame:
         # each id's smallest neighbour, itself included, takes over all its larger neighbours
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where("b > a").join(evened(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         # then each id keeps its smallest smaller neighbour and hands the others to it
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
+        small = large.join(evened(least), "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
         edges = saved(small.where("a != b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.graph import saved
+from campusflow.llm.graph import evened, saved
 
 #: Leading tokens that lines of a template share, and tokens from which a line has two templates.
 LEADING, LONG = 2, 12
@@ -51,7 +51,7 @@ def without_recurring_lines(docs: DataFrame, places: int = PLACES) -> DataFrame:
     parsed = lines.select("doc_id", "line", tokens_of(F.col("content")).alias("tokens"), F.xxhash64("line", "n", "length").alias("place"))
     parsed = saved(parsed.select("doc_id", "line", F.explode(templates(F.col("tokens"))).alias("template"), "place"))
     recurring = parsed.select("template", "place").distinct().groupBy("template").agg(F.count("*").alias("places")).where(F.col("places") >= places)
-    dropped = parsed.join(recurring.select("template"), "template", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
+    dropped = parsed.join(evened(recurring.select("template")), "template", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
     marked = docs.drop("n_dropped").join(dropped, "doc_id", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     marked = marked.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.graph import components, saved
+from campusflow.llm.graph import components, evened, saved
 from campusflow.llm.hashing import mix, row_blocks, seeds, shingles, word_hashes
 
 #: 32 bands of 5 minima: two texts of similarity 0.8 share none with a probability of 3 in a million.
@@ -128,12 +128,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     signed = saved(signed)
     # equal sets are one node, so thousands of copies cost no comparison
     first = signed.groupBy("high", "low").agg(F.min("doc_id").alias("node"))
-    members = saved(signed.select("doc_id", "n_shingles", "high", "low").join(first, ["high", "low"]).select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("node")).alias("node")))
+    members = saved(signed.select("doc_id", "n_shingles", "high", "low").join(evened(first), ["high", "low"]).select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("node")).alias("node")))
     nodes = signed.where("n_shingles > 0").join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
 
     keyed = nodes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"))
     hubs = keyed.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "node").alias("order"), "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    buckets = saved(keyed.join(hubs.select("key", F.col("hub.node").alias("hub")), "key"))
+    buckets = saved(keyed.join(evened(hubs.select("key", F.col("hub.node").alias("hub"))), "key"))
     signs = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bits")
     signs = saved(signs.join(buckets.select("node").distinct(), "node", "left_semi"))
     sets = saved(texts.join(signs.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles binary"))
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     placed = grouped(buckets.select("key", "node"), found, "node")
     parts = placed.groupBy("key", "node_in").agg(F.count("*").alias("n"))
     main = parts.groupBy("key").agg(F.max_by("node_in", F.struct("n", "node_in")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = saved(placed.join(main, "key").join(signs, "node"))
+    mixed = saved(placed.join(evened(main), "key").join(signs, "node"))
     outside = mixed.where("node_in != main").select("key", F.col("node").alias("a"), F.col("node_in").alias("a_in"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
     inside = mixed.select("key", "main", F.col("node").alias("b"), F.col("node_in").alias("b_in"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
     rest = outside.join(inside, "key").where((F.col("a_in") != F.col("b_in")) & ((F.col("b_in") == F.col("main")) | (F.col("a") < F.col("b"))) & sizes & (estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= fair))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.graph import components, saved
+from campusflow.llm.graph import components, evened, saved
 from campusflow.llm.hashing import mix, seeds
 
 #: Independent rotations for each axis in a bucket's name, and buckets that a vector enters under each.
@@ -143,7 +143,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, bucket_rows: int
     # a bucket of more rows than a tile is cut into parts, and each pair of parts is a tile
     entries = named.select("vec_id", F.explode("names").alias("bucket"))
     parts = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket", F.ceil(F.col("n") / TILE_ROWS).alias("parts"))
-    placed = entries.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("vec_id", "bucket"), F.col("parts")))
+    placed = entries.join(evened(parts), "bucket").withColumn("part", F.pmod(F.xxhash64("vec_id", "bucket"), F.col("parts")))
     tiles = placed.select("vec_id", "bucket", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
     tiles = tiles.select("vec_id", "bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), (F.col("part") > F.col("other")).cast("int").alias("part"))
 

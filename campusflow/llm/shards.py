@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusflow.llm.graph import saved
+from campusflow.llm.graph import evened, saved
 
 #: Rows that a cell holds on average.
 CELL_ROWS = 2_000
@@ -41,7 +41,7 @@ def sharded(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     by_hash = F.floor((F.col("_key") / F.lit(2.0**64) + 0.5) * cells)
     rows = ranked(rows, ["_stratum"], by_hash, ["_key", "doc_id"], "_rank")
     strata = docs.groupBy(F.xxhash64("source").alias("_stratum")).agg(F.count("*").alias("_size"))
-    rows = rows.join(F.broadcast(strata) if strata.count() <= 10_000 else strata, "_stratum")
+    rows = rows.join(F.broadcast(strata) if strata.count() <= 10_000 else evened(strata), "_stratum")
     rows = rows.withColumn("_part", (2 * F.col("_rank") + 1) / (2.0 * F.col("_size"))).withColumn("_all", F.lit(0))
     rows = ranked(rows, ["_all"], F.floor(F.col("_part") * cells), ["_part", "_key", "doc_id"], "_at")
     shard = F.floor(F.col("_at") * shards / F.lit(max(total, 1))).cast("int")
