@@ -5,7 +5,7 @@ Groups of consecutive minima (bands) bring candidates together, the lowest bits
 few longs, estimate a candidate's similarity by counting bits, and what passes is confirmed on the full sets.
 
 A bucket of candidates may hold a third of all documents, so its pairs are never listed. First each member is
-compared with one random member of its bucket, which joins nearly all copies of a text; then only the members
+compared with the most central member of its bucket, which joins nearly all copies of a text; then only the members
 outside their bucket's largest component are compared with the others. No link between two components is lost.
 """
 
@@ -132,8 +132,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     nodes = signed.where("n_shingles > 0").join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
 
     keyed = nodes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"))
-    hubs = keyed.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "node").alias("order"), "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    buckets = saved(keyed.join(evened(hubs.select("key", F.col("hub.node").alias("hub"))), "key"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = saved(keyed.join(evened(sizes), "key"))
+    # the text that others were copied from has the commonest minima: it lies in the largest buckets
+    weights = shared.groupBy("node").agg(F.sum("n").alias("weight"))
+    hubs = shared.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    buckets = saved(shared.join(evened(hubs.select("key", F.col("hub.node").alias("hub"))), "key").select("key", "node", "hub"))
     signs = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bits")
     signs = saved(signs.join(buckets.select("node").distinct(), "node", "left_semi"))
     sets = saved(texts.join(signs.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles binary"))
@@ -141,10 +145,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     # five standard errors below the threshold
     fair = similarity - 5 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5 / (1 - 1 / (1 << BITS)) ** 0.5
     a, b = (signs.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    sizes = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    comparable = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     stars = buckets.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    stars = stars.join(a, "a").join(b, "b").where(sizes).withColumn("like", estimated_similarity(F.col("bits_a"), F.col("bits_b")))
-    stars = saved(stars.where(F.col("like") >= fair).select("a", "b", "like"))
+    similar = comparable & (estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= fair)
+    stars = stars.join(a, "a").join(b, "b").where(similar).select("a", "b")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -154,12 +158,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         named = found.select(F.col("id").alias(column), F.col("component").alias(f"{column}_in"))
         return frame.join(named, column, "left").withColumn(f"{column}_in", F.coalesce(f"{column}_in", column))
 
-    # each node and the first hub that it clearly resembles, or else the one that it resembles most
-    choice = F.when(F.col("like") >= similarity + 0.05, F.struct(F.lit(2.0).alias("like"), F.xxhash64("b").alias("order"))).otherwise(F.struct(F.col("like"), F.xxhash64("b").alias("order")))
-    links = saved(confirm(stars.groupBy("a").agg(F.max_by("b", choice).alias("b"))))
-    found = components(links)
-    apart = grouped(grouped(stars, found, "a"), found, "b").where("a_in != b_in").select("a", "b")
-    links = saved(links.union(confirm(apart)))
+    links = saved(confirm(stars))
     found = components(links)
 
     # members outside their bucket's largest component, against all of the bucket
@@ -169,7 +168,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     mixed = saved(placed.join(evened(main), "key").join(signs, "node"))
     outside = mixed.where("node_in != main").select("key", F.col("node").alias("a"), F.col("node_in").alias("a_in"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
     inside = mixed.select("key", "main", F.col("node").alias("b"), F.col("node_in").alias("b_in"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
-    rest = outside.join(inside, "key").where((F.col("a_in") != F.col("b_in")) & ((F.col("b_in") == F.col("main")) | (F.col("a") < F.col("b"))) & sizes & (estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= fair))
+    rest = outside.join(inside, "key").where((F.col("a_in") != F.col("b_in")) & ((F.col("b_in") == F.col("main")) | (F.col("a") < F.col("b"))) & similar)
     more = confirm(rest.select("a", "b").distinct())
     found = components(links.union(more))
 
