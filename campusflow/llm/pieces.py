@@ -21,7 +21,7 @@ from campusflow.llm.hashing import mix, powers, row_blocks
 
 SPACE = "▁"
 #: Characters that are searched at a time; the words in them side by side.
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 20
 #: Words longer than this, or with characters that no piece has, are searched one by one.
 SHORT_WORD = 48
 
