@@ -122,7 +122,7 @@ def runs(words: np.ndarray, k: int) -> np.ndarray:
 
 def shingles(words: np.ndarray, k: int) -> np.ndarray:
     """Sorted distinct hashes of the k-word shingles of one text; all its words as one if they are fewer."""
-    return np.unique(runs(words, min(k, len(words))))
+    return np.unique(runs(words, min(k, len(words)))) if len(words) else words
 
 
 def row_blocks(batches: Iterator[pa.RecordBatch], column: str, size: int = 8 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

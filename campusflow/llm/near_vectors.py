@@ -141,7 +141,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, bucket_rows: int
     named = saved(given.mapInArrow(_named(axes, TABLES * axes), "vec_id long, vector array<double>, names array<long>"))
 
     # a bucket of more rows than a tile is cut into parts, and each pair of parts is a tile
-    entries = named.select("vec_id", F.explode("names").alias("bucket"))
+    entries = named.select("vec_id", F.explode(F.array_distinct("names")).alias("bucket"))
     parts = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket", F.ceil(F.col("n") / TILE_ROWS).alias("parts"))
     placed = entries.join(evened(parts), "bucket").withColumn("part", F.pmod(F.xxhash64("vec_id", "bucket"), F.col("parts")))
     tiles = placed.select("vec_id", "bucket", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
