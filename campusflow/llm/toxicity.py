@@ -123,9 +123,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
     labelled, toxic = known.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    confirmed = _sample(known.where("toxic = 1"), toxic).select("doc_id").distinct()
+    confirmed = _sample(known.where("toxic = 1"), toxic).select("doc_id").distinct().limit(2 * SAMPLE_ROWS)
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
-    positive = _collected(texts.join(confirmed, "doc_id", "left_semi"))
+    positive = _collected(texts.join(F.broadcast(confirmed), "doc_id", "left_semi"))
     return fit(positive, _collected(_sample(texts, texts.count())), toxic / max(labelled, 1))
 
 
