@@ -21,12 +21,18 @@ def utc_hour(ts: Column) -> Column:
     return F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("int")
 
 
+#: Seconds of the years 1 to 9999, which timestamps can hold.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def from_millis(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    """Timestamp of epoch milliseconds; null outside the years 1 to 9999, as for a time in finer units."""
+    return F.when(ms.between(_FIRST_SECOND * 1000, _LAST_SECOND * 1000 + 999), F.timestamp_millis(ms))
 
 
 def from_seconds(s: Column) -> Column:
-    return F.timestamp_seconds(s)
+    """Timestamp of epoch seconds; null outside the years 1 to 9999, as for a time in finer units."""
+    return F.when(s.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(s))
 
 
 def parse_utc_datetime(text: Column) -> Column:

@@ -187,7 +187,10 @@ def latest_snapshot(rows: DataFrame, keys: list[str], order: list[str]) -> DataF
 
 
 def source_names(config_feed: DataFrame) -> DataFrame:
-    """Latest name of each traffic source from the configuration feed: id bigint, source_site, source_url."""
+    """Latest name of each traffic source from the configuration feed: id bigint, source_site, source_url.
+
+    A source whose latest name is null is left out, like one that the feed never names.
+    """
     recs = config_records(config_feed).filter((F.col("config_table") == "base_source") & F.col("op").isin(*SET_OPS))
     rows = recs.select(
         to_bigint(F.col("after")["id"]).alias("id"),
@@ -198,7 +201,7 @@ def source_names(config_feed: DataFrame) -> DataFrame:
         "kafka_offset",
     ).filter(F.col("id").isNotNull())
     latest = F.max_by(F.struct("source_site", "source_url"), order_struct(["ts_ms", "kafka_partition", "kafka_offset"]))
-    return rows.groupBy("id").agg(latest.alias("_l")).select("id", "_l.source_site", "_l.source_url")
+    return rows.groupBy("id").agg(latest.alias("_l")).select("id", "_l.source_site", "_l.source_url").where("source_site IS NOT NULL")
 
 
 def lookup(facts: DataFrame, dim: DataFrame, key: str, dim_key: str, columns: list[str],

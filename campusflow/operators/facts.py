@@ -201,8 +201,8 @@ def payment_facts(changes: DataFrame, order_facts: DataFrame, within="1800 secon
 
 
 def keyed_export(facts: DataFrame, key: str) -> DataFrame:
-    """Key and value JSON records for an upsert topic; timestamps as ISO-8601 UTC text."""
-    opts = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    """Key and value JSON records for an upsert topic; timestamps as ISO-8601 UTC text, nulls as JSON nulls."""
+    opts = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
     return facts.select(
         F.to_json(F.struct(F.col(key))).alias("key"),
         F.to_json(F.struct(*[F.col(c) for c in facts.columns]), opts).alias("value"),
