@@ -5,8 +5,9 @@ Groups of consecutive minima (bands) bring candidates together, the lowest bits
 few longs, estimate a candidate's similarity by counting bits, and what passes is confirmed on the full sets.
 
 A bucket of candidates may hold a third of all documents, so its pairs are never listed. First each member is
-compared with the most central member of its bucket, which joins nearly all copies of a text; then only the members
-outside their bucket's largest component are compared with the others. No link between two components is lost.
+compared with the hub of its bucket, the most central member, which joins nearly all copies of a text. Buckets of one
+hub then form a cluster, and only the members outside a cluster's largest component are compared with the others, in
+tiles of bounded size that return one link for each component found. No link between two components is lost.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from campusflow.llm.hashing import mix, row_blocks, seeds, shingles, word_hashes
 #: 32 bands of 5 minima: two texts of similarity 0.8 share none with a probability of 3 in a million.
 BANDS, ROWS = 32, 5
 BITS = 2
+#: Shingles that a task compares with as many others at a time; a text counts for a thousand more than it has.
+TILE_SHINGLES = 2_000_000
+_TILE = "hub long, i long, j long, asks boolean, node long, node_in long, outside boolean, n long, bits array<long>"
 _SIGNATURE = "n_shingles long, high long, low long, bands array<long>, bits array<long>"
 
 
@@ -96,6 +100,65 @@ def _confirmed(percent: int):
     return run
 
 
+def _lists(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """A column of equally long lists as a matrix."""
+    return np.concatenate([c.flatten().to_numpy() for c in column.chunks]).view(kind).reshape(len(column), -1)
+
+
+def resembling(tile: pa.Table, percent: int, fair: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a tile that ask, and rows of other components that each may be linked with by size and signature."""
+    asks, node, group, outside, n = (tile[c].to_numpy() for c in ("asks", "node", "node_in", "outside", "n"))
+    bits = _lists(tile["bits"], np.uint64)
+    ask, answer = np.flatnonzero(asks), np.flatnonzero(~asks)
+    fields = np.uint64(sum(1 << i for i in range(0, 64, BITS)))
+    found = [np.zeros((2, 0), np.int64)]
+    for at in range(0, len(ask), 256):
+        rows = ask[at : at + 256, None]
+        unequal = np.zeros((len(rows), len(answer)), np.int64)
+        for word in bits.T:
+            other = word[rows] ^ word[answer]
+            for i in range(1, BITS):
+                other |= (word[rows] ^ word[answer]) >> np.uint64(i)
+            unequal += np.bitwise_count(other & fields)
+        close = (1 - unequal / (BANDS * ROWS) - 1 / (1 << BITS)) / (1 - 1 / (1 << BITS)) >= fair
+        close &= 100 * np.minimum(n[rows], n[answer]) >= percent * np.maximum(n[rows], n[answer])
+        # two rows that both ask meet twice: once is enough
+        close &= (group[rows] != group[answer]) & (~outside[answer] | (node[rows] < node[answer]))
+        i, j = np.nonzero(close)
+        found.append(np.stack((ask[at + i], answer[j])))
+    a, b = np.concatenate(found, 1)
+    return a, b
+
+
+def tile_links(tile: pa.Table, percent: int, fair: float) -> pa.Table:
+    """Confirmed links of a tile: for each row that asks, one with each other component that it is linked with."""
+    a, b = resembling(tile, percent, fair)
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile["shingles"]]
+    node, group = tile["node"].to_numpy(), tile["node_in"].to_numpy()
+    ends = np.cumsum([0, *map(len, sets)])
+    values, codes = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True)
+    own = np.zeros(len(values), bool)
+    links = []
+    for row, first, last in zip(*(x.tolist() for x in _spans(a)), strict=True):
+        others = b[first:last]
+        mine = codes[ends[row] : ends[row + 1]]
+        own[mine] = True
+        sizes = ends[others + 1] - ends[others]
+        hits = own[np.concatenate([codes[ends[o] : ends[o + 1]] for o in others])]
+        both = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
+        own[mine] = False
+        linked = others[100 * both >= percent * (len(mine) + sizes - both)]
+        links += [(node[row], node[linked[i]]) for i in np.unique(group[linked], return_index=True)[1]]
+    x, y = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": x, "b": y})
+
+
+def _spans(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values of an ordered array, with the first place of each and the place after its last."""
+    values, first = np.unique(ordered, return_index=True)
+    return values, first, np.append(first[1:], len(ordered))[: len(first)]
+
+
 def estimated_similarity(x: Column, y: Column, bits: int = BITS, total: int = BANDS * ROWS) -> Column:
     """Similarity of two packed signatures: the share of equal fields, less what chance makes equal."""
     fields = sum(1 << i for i in range(0, 64, bits))
@@ -161,15 +224,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     links = saved(confirm(stars))
     found = components(links)
 
-    # members outside their bucket's largest component, against all of the bucket
-    placed = grouped(buckets.select("key", "node"), found, "node")
-    parts = placed.groupBy("key", "node_in").agg(F.count("*").alias("n"))
-    main = parts.groupBy("key").agg(F.max_by("node_in", F.struct("n", "node_in")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = saved(placed.join(evened(main), "key").join(signs, "node"))
-    outside = mixed.where("node_in != main").select("key", F.col("node").alias("a"), F.col("node_in").alias("a_in"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
-    inside = mixed.select("key", "main", F.col("node").alias("b"), F.col("node_in").alias("b_in"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
-    rest = outside.join(inside, "key").where((F.col("a_in") != F.col("b_in")) & ((F.col("b_in") == F.col("main")) | (F.col("a") < F.col("b"))) & similar)
-    more = confirm(rest.select("a", "b").distinct())
+    # members outside their cluster's largest component, against all of the cluster
+    placed = saved(grouped(buckets.select("hub", "node").distinct(), found, "node").join(signs, "node").withColumn("weight", F.col("n") + 1_000))
+    parts = placed.groupBy("hub", "node_in").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight"))
+    main = parts.groupBy("hub").agg(F.max_by(F.struct("node_in", "weight"), F.struct("rows", "node_in")).alias("main"), F.count("*").alias("parts"), F.sum("weight").alias("weight")).where("parts > 1")
+    main = main.select("hub", F.col("main.node_in").alias("main"), F.ceil((F.col("weight") - F.col("main.weight")) / TILE_SHINGLES).alias("asking"), F.ceil(F.col("weight") / TILE_SHINGLES).alias("answering"))
+    mixed = placed.join(evened(main), "hub").withColumn("outside", F.col("node_in") != F.col("main"))
+
+    def tiled(rows: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("asking", "answering") if asks else ("answering", "asking")
+        dealt = rows.withColumn("own", F.pmod(F.xxhash64("node"), F.col(own))).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        i, j = ("own", "other") if asks else ("other", "own")
+        return dealt.select("hub", F.col(i).alias("i"), F.col(j).alias("j"), F.lit(asks).alias("asks"), "node", "node_in", "outside", "n", "bits")
+
+    def candidates(tile: pa.Table) -> pa.Table:
+        return tile.take(np.unique(np.concatenate(resembling(tile, percent, fair))))
+
+    def confirmed(tile: pa.Table) -> pa.Table:
+        return tile_links(tile, percent, fair)
+
+    near = tiled(mixed.where("outside"), True).union(tiled(mixed, False)).groupBy("hub", "i", "j").applyInArrow(candidates, _TILE)
+    near = near.join(sets.withColumnRenamed("doc_id", "node"), "node")
+    more = near.groupBy("hub", "i", "j").applyInArrow(confirmed, "a long, b long")
     found = components(links.union(more))
 
     return grouped(members, found, "node").select("doc_id", "n_shingles", F.col("node_in").alias("component_id"), (F.col("doc_id") == F.col("node_in")).alias("kept"))
