@@ -243,7 +243,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     def confirmed(tile: pa.Table) -> pa.Table:
         return tile_links(tile, percent, fair)
 
-    near = tiled(mixed.where("outside"), True).union(tiled(mixed, False)).groupBy("hub", "i", "j").applyInArrow(candidates, _TILE)
+    # dealt by tile: left alone, Spark would keep all tiles of a cluster where the join by hub has put them
+    near = tiled(mixed.where("outside"), True).union(tiled(mixed, False)).repartition("hub", "i", "j").groupBy("hub", "i", "j").applyInArrow(candidates, _TILE)
     near = near.join(sets.withColumnRenamed("doc_id", "node"), "node")
     more = near.groupBy("hub", "i", "j").applyInArrow(confirmed, "a long, b long")
     found = components(links.union(more))
