@@ -11,14 +11,29 @@ from pyspark.sql import functions as F
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
+def parse_whole(value: Column) -> Column:
+    """Parsed VARIANT of a text that is one JSON value from end to end, else null.
+
+    Spark's parser ignores what follows the first value. As the first of two
+    array elements, a value that is followed by more text breaks the array or
+    changes its length. The filter keeps the parse to one per record.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
+    whole = F.filter(
+        F.array(pair),
+        lambda p: (F.try_variant_get(p, "$[1]", "string") == "end") & F.try_variant_get(p, "$[2]", "variant").isNull(),
+    )
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
+
+
 def parse_object(value: Column) -> Column:
     """Parsed VARIANT of a JSON object, null for anything else."""
-    return F.when(value.rlike(_OBJECT_START), F.try_parse_json(value))
+    return F.when(value.rlike(_OBJECT_START), parse_whole(value))
 
 
 def reject_reason(value: Column) -> Column:
     """Why a text is not a JSON object: 'null', 'not_json', 'not_object'; null when it is one."""
-    parsed = F.try_parse_json(value)
+    parsed = parse_whole(value)
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(parsed.isNull(), F.lit("not_json"))

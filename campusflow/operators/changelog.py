@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions import json as J
 from campusflow.functions.time import from_seconds
-from campusflow.sources.topics import first_copies, spread, stop_pushdown, text_key
+from campusflow.sources.topics import first_copies, stop_pushdown, text_key
 
 DATABASE = "campus"
 CHANGE_TYPES = ("insert", "update", "bootstrap-insert")
@@ -32,7 +32,7 @@ def changelog_rows(feed: DataFrame, database: str = DATABASE, types: Sequence[st
     Columns: kafka_partition, kafka_offset, table_name, change_type,
     event_time, data map<string,string>, old map<string,string>.
     """
-    projected = spread(feed).select(
+    projected = feed.select(
         "kafka_partition",
         "kafka_offset",
         "kafka_time",

@@ -46,15 +46,13 @@ def read_summary(spark, path: str) -> DataFrame:
 def checkpoint_dir(spark) -> str:
     """The session's shared checkpoint directory (``spark.checkpoint.dir``), registered with the context.
 
-    Only a session that names none (a local run) gets a private temporary folder.
+    A session that names none gets a folder below its warehouse, which executors share too.
     """
-    import tempfile
-
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir") \
         or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="campusflow-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 TOPIC_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_time", "value"]
 TOPIC_SCHEMA = "kafka_partition int, kafka_offset bigint, kafka_time timestamp, value string"
 
-# Offsets are packed beside the partition number into one long: partition * 2^40 + offset.
-_OFFSET_BITS = 40
+# A position is one decimal, partition * 2^63 + offset, which has room for every partition and offset.
+_OFFSETS = 1 << 63
 
 
 def text_key(value: Column) -> Column:
@@ -26,7 +26,7 @@ def text_key(value: Column) -> Column:
 
 
 def _packed_position() -> Column:
-    return F.shiftleft(F.col("kafka_partition").cast("long"), _OFFSET_BITS) + F.col("kafka_offset")
+    return F.expr(f"CAST(CAST(kafka_partition AS DECIMAL(10, 0)) * {_OFFSETS} + kafka_offset AS DECIMAL(38, 0))")
 
 
 def stop_pushdown(df: DataFrame) -> DataFrame:
@@ -34,26 +34,13 @@ def stop_pushdown(df: DataFrame) -> DataFrame:
 
     Filters on the parsed fields of a record would otherwise be pushed below
     the deduplication and the parse, down to the scan, so that every record
-    is parsed twice (once to filter, once to project) and before the input is
-    spread over the cores.  The fields are re-emitted by a generator, which
-    filters on its output cannot pass.
+    is parsed twice (once to filter, once to project).  The fields are
+    re-emitted by a generator, which filters on its output cannot pass.
     """
     cols = df.columns
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in cols]))))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a topic scan at least one partition per core before the costly per-record parse.
-
-    Large inputs already arrive in many splits and are left alone; a small
-    table stored in few files would otherwise be parsed by a few tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def first_copies(records: DataFrame, fields: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
     """One row per distinct record text, at its first (kafka_partition, kafka_offset).
 
@@ -72,10 +59,9 @@ def first_copies(records: DataFrame, fields: Sequence[str], flags: Sequence[str]
         F.min_by("kafka_time", pos).alias("kafka_time"),
         *[F.max(c).alias(c) for c in flags],
     )
-    mask = F.lit((1 << _OFFSET_BITS) - 1).cast("long")
     out = grouped.select(
-        F.shiftright("_pos", _OFFSET_BITS).cast("int").alias("kafka_partition"),
-        (F.col("_pos").bitwiseAND(mask)).alias("kafka_offset"),
+        F.expr(f"CAST(_pos div {_OFFSETS} AS INT)").alias("kafka_partition"),
+        F.expr(f"CAST(_pos % {_OFFSETS} AS BIGINT)").alias("kafka_offset"),
         "kafka_time",
         *fields,
         *flags,
