@@ -32,29 +32,25 @@ def changelog_rows(feed: DataFrame, database: str = DATABASE, types: Sequence[st
     Columns: kafka_partition, kafka_offset, table_name, change_type,
     event_time, data map<string,string>, old map<string,string>.
     """
-    projected = feed.select(
-        "kafka_partition",
-        "kafka_offset",
-        "kafka_time",
-        text_key(F.col("value")).alias("_text_key"),
-        F.col("value"),
-    )
-    # Deduplicate on the digest; the text rides along as a grouping key and is parsed after.
-    deduped = first_copies(projected, ["value"])
-    return parse_changes(deduped, database, types)
+    # Other databases' rows and other types go before the shuffle: both depend on the text alone.
+    rows = parse_changes(feed, database, types, with_text_key=True)
+    # A map can't be a grouping key, its entries can.
+    flat = rows.withColumns({c: F.map_entries(c) for c in ("data", "old")})
+    deduped = first_copies(flat, ["table_name", "change_type", "event_time", "data", "old"])
+    return deduped.withColumns({c: F.map_from_entries(c) for c in ("data", "old")}).drop("kafka_time")
 
 
 def parse_changes(
     feed: DataFrame, database: str = DATABASE, types: Sequence[str] = CHANGE_TYPES, with_text_key: bool = False
 ) -> DataFrame:
-    """Parse change records (no deduplication); with ``with_text_key`` keep the text digest."""
-    keep = [text_key(F.col("value")).alias("_text_key")] if with_text_key else []
+    """Parse change records (no deduplication); with ``with_text_key`` keep the text digest and the arrival time."""
+    keep = ["kafka_time", text_key(F.col("value")).alias("_text_key")] if with_text_key else []
     parsed = feed.select("kafka_partition", "kafka_offset", *keep, J.parse_object(F.col("value")).alias("_v"))
     v = F.col("_v")
     rows = parsed.select(
         "kafka_partition",
         "kafka_offset",
-        *(["_text_key"] if with_text_key else []),
+        *(["kafka_time", "_text_key"] if with_text_key else []),
         J.get(v, "$.database").alias("_database"),
         J.get(v, "$.table").alias("table_name"),
         J.get(v, "$.type").alias("change_type"),

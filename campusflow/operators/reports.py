@@ -2,8 +2,8 @@
 
 Each report keeps the summary rows whose ``stt`` falls on the requested UTC
 date (a ``yyyymmdd`` value) and aggregates them.  Summaries written by
-``campusflow.sources.sinks.write_summary`` are partitioned by that date, so
-the filter prunes partitions when reading them back.  Reports that promise a
+``campusflow.sources.sinks.write_summary`` are partitioned by that date, and
+``campusflow.plans.jobs.report_from_tables`` reads only the day's partition.  Reports that promise a
 fixed set of rows (one total, 24 hours, named metrics) fill missing values
 with 0.
 """

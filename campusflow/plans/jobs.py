@@ -11,7 +11,9 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from campusflow.functions.time import yyyymmdd_to_date
 from campusflow.operators import dimensions as D
 from campusflow.operators import facts as X
 from campusflow.operators import logs as L
@@ -86,7 +88,8 @@ def report_from_tables(spark: SparkSession, output: str, report: str, day) -> Da
         "report_course_exams": ("course_exam_window",), "report_paper_exams": ("paper_exam_window",),
         "report_paper_grades": ("paper_grade_window",), "report_question_answers": ("question_answer_window",),
     }
-    inputs = [read(n).drop("dt") for n in sources[report]]
+    # on the partition column itself, so that other days' files are never opened
+    inputs = [read(n).filter(F.col("dt") == yyyymmdd_to_date(day)).drop("dt") for n in sources[report]]
     return getattr(R, report)(*inputs, day)
 
 

@@ -51,8 +51,20 @@ def test_report_filter_reaches_the_written_summary(spark, tmp_path):
     read = sinks.read_summary(spark, str(tmp_path / "s")).drop("dt")
     assert R.report_user_changes(read.select("stt", read.register_ct.alias("active_ct"),
                                              read.register_ct.alias("back_ct")), read, 20250610).count() == 3
-    pruned = sinks.read_summary(spark, str(tmp_path / "s"))
-    assert pruned.filter("dt = date'2025-06-10'").count() == 1
+
+
+def test_report_over_written_summaries_reads_one_day(spark, tmp_path):
+    import datetime as dt
+
+    from campusflow.plans.jobs import report_from_tables
+    from campusflow.sources import sinks
+
+    stt = [dt.datetime(2025, 6, d, 1, tzinfo=dt.timezone.utc) for d in (9, 10, 11)]
+    rows = spark.createDataFrame([(t, "word", 2) for t in stt], "stt timestamp, keyword string, keyword_count bigint")
+    sinks.write_summary(rows, str(tmp_path / "summaries" / "keyword_window"))
+    report = report_from_tables(spark, str(tmp_path), "report_keywords", 20250610)
+    assert "PartitionFilters: [isnotnull(dt" in plan(report)
+    assert report.count() == 1
 
 
 def test_hot_keys_are_bucketed_or_combined(spark, data_dir):
