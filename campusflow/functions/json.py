@@ -31,9 +31,12 @@ def parse_object(value: Column) -> Column:
     return F.when(value.rlike(_OBJECT_START), parse_whole(value))
 
 
-def reject_reason(value: Column) -> Column:
-    """Why a text is not a JSON object: 'null', 'not_json', 'not_object'; null when it is one."""
-    parsed = parse_whole(value)
+def reject_reason(value: Column, parsed: Column | None = None) -> Column:
+    """Why a text is not a JSON object: 'null', 'not_json', 'not_object'; null when it is one.
+
+    ``parsed`` is the text's ``parse_whole``, where a job has it already.
+    """
+    parsed = parse_whole(value) if parsed is None else parsed
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(parsed.isNull(), F.lit("not_json"))

@@ -10,7 +10,7 @@ ignored, and a column absent from the change becomes null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions import json as J
@@ -114,6 +114,29 @@ def dimension_sync(catalog_feed: DataFrame, config_feed: DataFrame) -> DataFrame
     return latest_rows(routed, ["sink_table", "pk"], ["event_time", "kafka_partition", "kafka_offset"], "row")
 
 
+def _by_value(text: Column) -> Column:
+    """Plain numbers in one spelling, so that 605 and 605.0 are equal; other text as it is."""
+    number = text.rlike(r"^[+-]?\d{1,28}(\.\d{1,10})?([eE]\+?\d{1,2})?$")
+    return F.coalesce(F.when(number, text.try_cast("decimal(38,10)").cast("string")), text)
+
+
+def dimension_history(catalog_feed: DataFrame, config_feed: DataFrame) -> DataFrame:
+    """Every version of each dimension row, valid from ``valid_from`` until before ``valid_to`` (null: still valid).
+
+    Of several changes of a key at one time the last stands, and one that leaves the row as it was starts no
+    version. Deletes and changed rules neither end nor start one. A window holds the changes of one key of a
+    catalog table.
+    """
+    keys = ["sink_table", "pk"]
+    routed = routed_changes(catalog_feed, config_feed)
+    changes = latest_rows(routed, [*keys, "event_time"], ["kafka_partition", "kafka_offset"], "row")
+    entries = F.array_sort(F.map_entries(F.transform_values("row", lambda _, text: _by_value(text))))
+    in_time = Window.partitionBy(*keys).orderBy("event_time")
+    versions = changes.withColumn("_entries", entries).withColumn("_before", F.lag("_entries").over(in_time))
+    return versions.filter(~F.col("_entries").eqNullSafe(F.col("_before"))).select(
+        *keys, F.col("event_time").alias("valid_from"), F.lead("event_time").over(in_time).alias("valid_to"), "row")
+
+
 def dimension(dims: DataFrame, sink_table: str, columns: dict[str, str]) -> DataFrame:
     """One dimension as typed columns: ``columns`` maps output name to 'bigint', 'money' or 'string'.
 

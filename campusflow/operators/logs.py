@@ -215,7 +215,11 @@ def fact_tables(app_log: DataFrame) -> dict[str, DataFrame]:
     facts without err, displays and actions); display and action facts merge
     the common and page fields with the element's own fields.
     """
-    recs = repaired_records(app_log, detail=True)
+    return fact_tables_of(repaired_records(app_log, detail=True))
+
+
+def fact_tables_of(recs: DataFrame) -> dict[str, DataFrame]:
+    """``fact_tables`` over repaired records with the JSON text of their parts."""
     base = ["kafka_partition", "kafka_offset", *COMMON, "event_time", "common_json"]
     out = {
         "start": recs.filter(F.col("kind") == "start").select(*base, "start_json", "page_json", "err_json"),

@@ -253,6 +253,38 @@ def bounce_rate_by_source(traffic: DataFrame) -> DataFrame:
     return out.select("dt", *SOURCE_KEYS, "uj_ct", "sv_ct", _ratio(F.col("uj_ct"), F.col("sv_ct")).alias("bounce_rate"))
 
 
+def purchase_funnel(page_visitors: DataFrame, cart_users: DataFrame, payers: DataFrame) -> DataFrame:
+    """Visitors per UTC day and stage, and their share of the stage before: home, course page, cart, payment.
+
+    A day has all four stages once any summary has a row on it. The rate is null for the first stage and after a
+    stage without visitors; it may exceed 1, as pages count devices while carts and payments count users.
+    """
+    stages = {"home": "home_uv_ct", "course_detail": "course_detail_uv_ct", "cart": "cart_add_uu_ct",
+              "payment": "payment_suc_unique_user_count"}
+    rows = page_visitors.unionByName(cart_users, True).unionByName(payers, True)
+    daily = rows.groupBy(utc_date(F.col("stt")).alias("dt")).agg(
+        *[F.coalesce(F.sum(column), F.lit(0)).cast("long").alias(stage) for stage, column in stages.items()])
+    before = [F.lit(None).cast("long"), *[F.col(stage) for stage in stages]]
+    steps = [F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("visitors"),
+                      _ratio(F.col(stage), previous).alias("rate"))
+             for stage, previous in zip(stages, before, strict=False)]
+    return daily.select("dt", F.inline(F.array(*steps)))
+
+
+def registration_retention(registers: DataFrame, visits: DataFrame) -> DataFrame:
+    """Active users per registration day and day since; ``visits`` holds one row per user and active day."""
+    users = (registers.filter("user_id IS NOT NULL").groupBy("user_id").agg(F.min("date_id").alias("reg_dt"))
+             .filter("reg_dt IS NOT NULL"))
+    cohorts = users.groupBy("reg_dt").agg(F.count(F.lit(1)).alias("cohort_users"))
+    days = visits.select(F.col("uid").alias("_uid"), "dt")
+    active = users.join(days, (users["user_id"].cast("string") == F.col("_uid")) & (F.col("dt") >= F.col("reg_dt")))
+    counts = active.groupBy("reg_dt", F.date_diff("dt", "reg_dt").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    return counts.join(cohorts, "reg_dt").select(
+        "reg_dt", "days_after", "cohort_users", "active_users",
+        _ratio(F.col("active_users"), F.col("cohort_users")).alias("retention"))
+
+
 def revenue_reconciliation(order_facts: DataFrame, course_orders: DataFrame, source_orders: DataFrame) -> DataFrame:
     """Per UTC day with order lines: line revenue against the two order summaries."""
     lines = order_facts.groupBy(utc_date(F.col("event_time")).alias("dt")).agg(

@@ -166,6 +166,13 @@ def review_window(reviews: DataFrame, hierarchy: DataFrame, size="5 seconds") ->
     return out.select("stt", "edt", "course_id", "course_name", "review_ct", "star_sum", "five_star_ct")
 
 
+def comment_window(comments: DataFrame, hierarchy: DataFrame, size="5 seconds") -> DataFrame:
+    """Comments per course; comments without a course form their own group."""
+    agg = _windowed(comments, size, ["course_id"], [F.count(F.lit(1)).alias("comment_ct")])
+    out = agg.join(hierarchy.select("course_id", "course_name"), "course_id", "left")
+    return out.select("stt", "edt", "course_id", "course_name", "comment_ct")
+
+
 def exam_rows(score_facts: DataFrame) -> DataFrame:
     """Exam score facts reduced to one row per exam (its totals repeat on every answer)."""
     return score_facts.groupBy("exam_id").agg(

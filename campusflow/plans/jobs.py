@@ -25,7 +25,7 @@ from campusflow.sources import sinks
 SUMMARIES = [
     "traffic_window", "keyword_window", "page_visitor_window", "source_visitor_window", "register_window",
     "active_user_window", "cart_user_window", "payment_user_window", "course_order_window",
-    "source_province_order_window", "video_play_window", "review_window", "course_exam_window",
+    "source_province_order_window", "video_play_window", "review_window", "comment_window", "course_exam_window",
     "paper_exam_window", "paper_grade_window", "question_answer_window",
 ]
 
@@ -33,7 +33,7 @@ SUMMARIES = [
 def build(spark: SparkSession, inputs: str, output: str, **params) -> dict[str, str]:
     """Write facts, rejects, dimensions and summaries under ``output``; return table name to path."""
     w = Warehouse(spark, inputs, shared=(), **params)
-    w.persist_core()
+    w.write_core()
     out = output.rstrip("/")
     paths: dict[str, str] = {}
 
@@ -42,7 +42,7 @@ def build(spark: SparkSession, inputs: str, output: str, **params) -> dict[str,
         sinks.write_facts(df, paths[name])
 
     facts("log_rejects", L.log_quarantine(w.t.app_log))
-    for kind, df in L.fact_tables(w.t.app_log).items():
+    for kind, df in L.fact_tables_of(sinks.materialize(L.repaired_records(w.t.app_log, detail=True))).items():
         facts(f"log_{kind}", df)
     facts("unique_visitors", w.visits())
     facts("bounces", w.bounces())

@@ -2,7 +2,7 @@
 
 Each function takes a SparkSession and the folder holding the input tables
 (one Parquet dataset per table: app_log, db_changes, catalog_changes,
-config_changes, province_snapshot, source_snapshot) and returns a lazy
+config_changes, province_snapshot, source_snapshot) and returns a
 DataFrame.  Parameters default to the production settings; reports take a
 ``day`` (yyyymmdd).
 """
@@ -18,12 +18,14 @@ from campusflow.functions.text import keyword_array
 from campusflow.operators import changelog as C
 from campusflow.operators import dimensions as D
 from campusflow.operators import facts as X
+from campusflow.operators import feeds as H
 from campusflow.operators import logs as L
 from campusflow.operators import reports as R
 from campusflow.operators import sequences as Q
 from campusflow.operators import summaries as S
+from campusflow.sources import sinks
 from campusflow.sources.sinks import materialize
-from campusflow.sources.tables import Tables
+from campusflow.sources.tables import FEEDS, Tables
 from campusflow.sources.topics import read_from_offsets
 
 REPORT_DAY = 20250610
@@ -65,17 +67,10 @@ class Warehouse:
             self._cache[name] = df
         return self._cache[name]
 
-    def persist_core(self) -> None:
-        """Keep the shared intermediates (parsed log, change rows, dimensions, sessions) across actions.
-
-        For jobs that run many actions over one Warehouse, such as the full
-        build; blocks lost with an executor are recomputed from lineage.
-        """
-        from pyspark import StorageLevel
-
+    def write_core(self) -> None:
+        """Write the shared intermediates (parsed log, change rows, dimensions, sessions) for use across actions."""
         for name in ("log_records", "records", "changes", "dims", "sessions", "visits", "order_facts"):
-            df = getattr(self, name)()
-            self._cache[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._cache[name] = materialize(getattr(self, name)())
 
     def size(self, summary: str, default: str) -> str:
         return self.p["sizes"].get(summary, default)
@@ -191,6 +186,10 @@ class Warehouse:
             self.size("video_play_window", "5 seconds"),
         )
 
+    def comment_window(self) -> DataFrame:
+        return S.comment_window(X.comment_facts(self.changes()), self.hierarchy(),
+                                self.size("comment_window", "5 seconds"))
+
     def review_window(self) -> DataFrame:
         return S.review_window(X.review_facts(self.changes()), self.hierarchy(), self.size("review_window", "5 seconds"))
 
@@ -211,7 +210,7 @@ class Warehouse:
 # Bases worth computing once per job: the parsed click log when a job reads it in
 # several branches, the parsed change feed when facts read several of its tables
 # (order lines, orders, payments, exams), and order facts when several summaries
-# read them.  Each is written once to the checkpoint directory and read back.
+# read them.  Each is written once as Parquet to the shared folder and read back.
 LOG = ("log_records", "records")
 CHANGES = ("log_records", "changes")
 ORDERS = ("log_records", "changes", "order_facts")
@@ -221,10 +220,33 @@ def _w(spark: SparkSession, folder: str, shared: tuple[str, ...] = ("log_records
     return Warehouse(spark, folder, shared=shared, **params)
 
 
+# Each job writes its result table below ``out`` and returns what it wrote; without
+# ``out`` the table goes to a new folder below the session's shared one.
+
+def _path(rows: DataFrame, name: str, out: str | None) -> str:
+    return f"{(out or sinks.scratch_folder(rows.sparkSession)).rstrip('/')}/{name}"
+
+
+def _summary(rows: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Write a summary by date. An existing table keeps the dates that ``rows`` lacks, and they are returned too."""
+    path = _path(rows, name, out)
+    sinks.write_summary(rows, path)
+    return sinks.read_written(rows, path)
+
+
+def _facts(rows: DataFrame, name: str, out: str | None) -> DataFrame:
+    path = _path(rows, name, out)
+    sinks.write_facts(rows, path)
+    return sinks.read_written(rows, path)
+
+
 # Parsing, rejects and raw reads
 
-def changelog_rows(spark: SparkSession, folder: str, feed: str = "db_changes") -> DataFrame:
-    return C.changelog_rows(getattr(Tables(spark, folder), feed))
+def changelog_rows(spark: SparkSession, folder: str, feed: str = "db_changes", out: str | None = None) -> DataFrame:
+    """Valid change rows; records that are no JSON objects go to the table ``<feed>_rejects``."""
+    records = getattr(Tables(spark, folder), feed)
+    _facts(C.changelog_rejects(records), f"{feed}_rejects", out)
+    return C.changelog_rows(records)
 
 
 def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,8 +259,24 @@ def topic_read_from_offsets(spark: SparkSession, folder: str, topic: str = "app_
     return rows.select(F.lit(topic).alias("topic"), "kafka_partition", "kafka_offset", "kafka_time", "value")
 
 
-def log_split(spark: SparkSession, folder: str) -> DataFrame:
-    return L.split_entries(_w(spark, folder).records())
+def log_split(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the six fact tables of the click log and its rejects; return one row per fact."""
+    app_log = Tables(spark, folder).app_log
+    out = out or sinks.scratch_folder(spark)
+    records = materialize(L.repaired_records(app_log, detail=True))
+    for kind, rows in L.fact_tables_of(records).items():
+        _facts(rows, f"log_{kind}", out)
+    _facts(L.log_quarantine(app_log), "log_rejects", out)
+    return L.split_entries(records)
+
+
+def feed_health(spark: SparkSession, folder: str, offsets: Mapping[str, Mapping[int, int]] | None = None) -> DataFrame:
+    """Gaps, unreadable records, repeats and delay per partition of all raw feeds.
+
+    ``offsets`` names the first offset to read per feed and partition; the rest is read from its start.
+    """
+    tables = Tables(spark, folder)
+    return H.feed_health({name: getattr(tables, name) for name in FEEDS}, offsets)
 
 
 def session_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,14 +284,16 @@ def session_sources(spark: SparkSession, folder: str) -> DataFrame:
     return L.session_sources(Tables(spark, folder).app_log)
 
 
-def unique_visitor_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).visits().select(
+def unique_visitor_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder).visits().select(
         "uid", "dt", "mid", "sid", "sc", "page_id", "is_new", "event_time", "kafka_partition", "kafka_offset")
+    return _facts(rows, "unique_visitor_facts", out)
 
 
-def bounce_facts(spark: SparkSession, folder: str, within="3 seconds") -> DataFrame:
-    return _w(spark, folder, bounce_within=within).bounces().select(
+def bounce_facts(spark: SparkSession, folder: str, within="3 seconds", out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, bounce_within=within).bounces().select(
         "kafka_partition", "kafka_offset", "mid", "sid", "sc", "is_new", "event_time")
+    return _facts(rows, "bounce_facts", out)
 
 
 def late_log_rows(spark: SparkSession, folder: str, window="5 seconds", delay="15 seconds") -> DataFrame:
@@ -271,8 +311,20 @@ def returning_user_visits(spark: SparkSession, folder: str, gap_days: int = 3) -
 
 # Dimensions
 
-def dimension_sync(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).dims()
+def dimension_sync(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Current rows of all dimensions; each is also written as a table of its own, with text columns."""
+    w = _w(spark, folder, ("dims",))
+    sinks.write_dimensions(w.dims(), D.routing_rules(w.t.config_changes), _path(w.dims(), "dims", out))
+    return w.dims()
+
+
+def dimension_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every version of each dimension row with its validity interval, written to one folder per dimension."""
+    t = Tables(spark, folder)
+    rows = D.dimension_history(t.catalog_changes, t.config_changes)
+    path = _path(rows, "dimension_history", out)
+    sinks.write_facts(rows, path, "sink_table")
+    return sinks.read_written(rows, path)
 
 
 def dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,40 +337,44 @@ def course_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
 
 # Facts
 
-def user_register_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return X.user_register_facts(_w(spark, folder).changes())
+def user_register_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _facts(X.user_register_facts(_w(spark, folder).changes()), "user_register_facts", out)
 
 
-def comment_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return X.comment_facts(_w(spark, folder).changes())
+def comment_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _facts(X.comment_facts(_w(spark, folder).changes()), "comment_facts", out)
 
 
-def review_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return X.review_facts(_w(spark, folder).changes())
+def review_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _facts(X.review_facts(_w(spark, folder).changes()), "review_facts", out)
 
 
-def cart_add_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder).cart_facts()
+def cart_add_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _facts(_w(spark, folder).cart_facts(), "cart_add_facts", out)
 
 
-def order_detail_facts(spark: SparkSession, folder: str, within="10 seconds") -> DataFrame:
-    return _w(spark, folder, CHANGES, order_within=within).order_facts()
+def order_detail_facts(spark: SparkSession, folder: str, within="10 seconds", out: str | None = None) -> DataFrame:
+    return _facts(_w(spark, folder, CHANGES, order_within=within).order_facts(), "order_detail_facts", out)
 
 
-def payment_facts(spark: SparkSession, folder: str, within="1800 seconds") -> DataFrame:
-    return _w(spark, folder, CHANGES, payment_within=within).payment_facts()
+def payment_facts(spark: SparkSession, folder: str, within="1800 seconds", out: str | None = None) -> DataFrame:
+    return _facts(_w(spark, folder, CHANGES, payment_within=within).payment_facts(), "payment_facts", out)
 
 
-def exam_score_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder, CHANGES).score_facts()
+def exam_score_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _facts(_w(spark, folder, CHANGES).score_facts(), "exam_score_facts", out)
 
 
-def exam_answer_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return _w(spark, folder, CHANGES).answer_facts()
+def exam_answer_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _facts(_w(spark, folder, CHANGES).answer_facts(), "exam_answer_facts", out)
 
 
-def order_facts_keyed_export(spark: SparkSession, folder: str) -> DataFrame:
-    return X.keyed_export(_w(spark, folder, CHANGES).order_facts(), "order_detail_id")
+def order_facts_keyed_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Order lines as key and JSON value, written as JSON lines for an upsert topic."""
+    records = X.keyed_export(_w(spark, folder, CHANGES).order_facts(), "order_detail_id")
+    path = _path(records, "order_facts_keyed_export", out)
+    sinks.write_keyed(records, path)
+    return spark.read.schema(records.schema).json(path)
 
 
 def first_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,68 +387,88 @@ def first_answer_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 # Summaries
 
-def traffic_window(spark: SparkSession, folder: str, size="5 seconds", within="3 seconds") -> DataFrame:
-    return _w(spark, folder, LOG, bounce_within=within, sizes={"traffic_window": size}).traffic_window()
+def traffic_window(spark: SparkSession, folder: str, size="5 seconds", within="3 seconds",
+                   out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, LOG, bounce_within=within, sizes={"traffic_window": size}).traffic_window()
+    return _summary(rows, "traffic_window", out)
+
 
+def keyword_window(spark: SparkSession, folder: str, size="5 seconds", out: str | None = None) -> DataFrame:
+    return _summary(_w(spark, folder, sizes={"keyword_window": size}).keyword_window(), "keyword_window", out)
 
-def keyword_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, sizes={"keyword_window": size}).keyword_window()
 
+def page_visitor_window(spark: SparkSession, folder: str, size="5 seconds", out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, sizes={"page_visitor_window": size}).page_visitor_window()
+    return _summary(rows, "page_visitor_window", out)
 
-def page_visitor_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, sizes={"page_visitor_window": size}).page_visitor_window()
 
+def source_visitor_window(spark: SparkSession, folder: str, size="10 seconds", out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, sizes={"source_visitor_window": size}).source_visitor_window()
+    return _summary(rows, "source_visitor_window", out)
 
-def source_visitor_window(spark: SparkSession, folder: str, size="10 seconds") -> DataFrame:
-    return _w(spark, folder, sizes={"source_visitor_window": size}).source_visitor_window()
 
+def register_window(spark: SparkSession, folder: str, size="5 seconds", out: str | None = None) -> DataFrame:
+    return _summary(_w(spark, folder, sizes={"register_window": size}).register_window(), "register_window", out)
 
-def register_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, sizes={"register_window": size}).register_window()
 
+def active_user_window(spark: SparkSession, folder: str, size="10 seconds", gap_days: int = 3,
+                       out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, gap_days=gap_days, sizes={"active_user_window": size}).active_user_window()
+    return _summary(rows, "active_user_window", out)
 
-def active_user_window(spark: SparkSession, folder: str, size="10 seconds", gap_days: int = 3) -> DataFrame:
-    return _w(spark, folder, gap_days=gap_days, sizes={"active_user_window": size}).active_user_window()
 
+def cart_user_window(spark: SparkSession, folder: str, size="5 seconds", out: str | None = None) -> DataFrame:
+    return _summary(_w(spark, folder, sizes={"cart_user_window": size}).cart_user_window(), "cart_user_window", out)
 
-def cart_user_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, sizes={"cart_user_window": size}).cart_user_window()
 
+def payment_user_window(spark: SparkSession, folder: str, size="5 seconds", out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, CHANGES, sizes={"payment_user_window": size}).payment_user_window()
+    return _summary(rows, "payment_user_window", out)
 
-def payment_user_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, CHANGES, sizes={"payment_user_window": size}).payment_user_window()
 
+def course_order_window(spark: SparkSession, folder: str, size="5 seconds", out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, CHANGES, sizes={"course_order_window": size}).course_order_window()
+    return _summary(rows, "course_order_window", out)
 
-def course_order_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, CHANGES, sizes={"course_order_window": size}).course_order_window()
 
+def source_province_order_window(spark: SparkSession, folder: str, size="10 seconds",
+                                 out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, CHANGES, sizes={"source_province_order_window": size}).source_province_order_window()
+    return _summary(rows, "source_province_order_window", out)
 
-def source_province_order_window(spark: SparkSession, folder: str, size="10 seconds") -> DataFrame:
-    return _w(spark, folder, CHANGES, sizes={"source_province_order_window": size}).source_province_order_window()
 
+def video_play_window(spark: SparkSession, folder: str, size="5 seconds", out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, CHANGES, sizes={"video_play_window": size}).video_play_window()
+    return _summary(rows, "video_play_window", out)
 
-def video_play_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, CHANGES, sizes={"video_play_window": size}).video_play_window()
 
+def review_window(spark: SparkSession, folder: str, size="5 seconds", out: str | None = None) -> DataFrame:
+    return _summary(_w(spark, folder, CHANGES, sizes={"review_window": size}).review_window(), "review_window", out)
 
-def review_window(spark: SparkSession, folder: str, size="5 seconds") -> DataFrame:
-    return _w(spark, folder, CHANGES, sizes={"review_window": size}).review_window()
 
+def comment_window(spark: SparkSession, folder: str, size="5 seconds", out: str | None = None) -> DataFrame:
+    """Chapter comments per course in tumbling windows."""
+    return _summary(_w(spark, folder, CHANGES, sizes={"comment_window": size}).comment_window(), "comment_window", out)
 
-def course_exam_window(spark: SparkSession, folder: str, size="2 hours") -> DataFrame:
-    return _w(spark, folder, CHANGES, sizes={"course_exam_window": size}).course_exam_window()
 
+def course_exam_window(spark: SparkSession, folder: str, size="2 hours", out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, CHANGES, sizes={"course_exam_window": size}).course_exam_window()
+    return _summary(rows, "course_exam_window", out)
 
-def paper_exam_window(spark: SparkSession, folder: str, size="2 hours") -> DataFrame:
-    return _w(spark, folder, CHANGES, sizes={"paper_exam_window": size}).paper_exam_window()
 
+def paper_exam_window(spark: SparkSession, folder: str, size="2 hours", out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, CHANGES, sizes={"paper_exam_window": size}).paper_exam_window()
+    return _summary(rows, "paper_exam_window", out)
 
-def paper_grade_window(spark: SparkSession, folder: str, size="2 hours") -> DataFrame:
-    return _w(spark, folder, CHANGES, sizes={"paper_grade_window": size}).paper_grade_window()
 
+def paper_grade_window(spark: SparkSession, folder: str, size="2 hours", out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, CHANGES, sizes={"paper_grade_window": size}).paper_grade_window()
+    return _summary(rows, "paper_grade_window", out)
 
-def question_answer_window(spark: SparkSession, folder: str, size="2 hours") -> DataFrame:
-    return _w(spark, folder, CHANGES, sizes={"question_answer_window": size}).question_answer_window()
+
+def question_answer_window(spark: SparkSession, folder: str, size="2 hours", out: str | None = None) -> DataFrame:
+    rows = _w(spark, folder, CHANGES, sizes={"question_answer_window": size}).question_answer_window()
+    return _summary(rows, "question_answer_window", out)
 
 
 # Reports
@@ -503,8 +579,22 @@ def report_question_answers(spark: SparkSession, folder: str, day=REPORT_DAY) ->
     return R.report_question_answers(_w(spark, folder, CHANGES).question_answer_window(), day)
 
 
-def bounce_rate_by_source(spark: SparkSession, folder: str, within="3 seconds") -> DataFrame:
-    return R.bounce_rate_by_source(_w(spark, folder, LOG, bounce_within=within).traffic_window())
+def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many visitors reach the home page, a course page, the cart and payment."""
+    w = _w(spark, folder, CHANGES)
+    return R.purchase_funnel(w.page_visitor_window(), w.cart_user_window(), w.payment_user_window())
+
+
+def registration_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's newly registered users are active on each later day."""
+    w = _w(spark, folder)
+    return R.registration_retention(X.user_register_facts(w.changes()), w.visits())
+
+
+def bounce_rate_by_source(spark: SparkSession, folder: str, within="3 seconds", out: str | None = None) -> DataFrame:
+    """Bounce rate per traffic source and day; the traffic summary and the facts that it rests on are written."""
+    w = _w(spark, folder, ("log_records", "records", "visits", "bounces"), bounce_within=within)
+    return R.bounce_rate_by_source(_summary(w.traffic_window(), "traffic_window", out))
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

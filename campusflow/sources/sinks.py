@@ -17,9 +17,13 @@ from campusflow.functions.time import utc_date
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
-    """Write a window summary partitioned by dt = UTC date of stt, replacing only the dates present."""
+    """Write a window summary partitioned by dt = UTC date of stt, replacing only the dates present.
+
+    Rows are brought together by date before they are written, which spares a file per task and date; Spark splits
+    a date with many rows among several tasks.
+    """
     (
-        summary.withColumn("dt", utc_date(F.col("stt")))
+        summary.withColumn("dt", utc_date(F.col("stt"))).hint("rebalance", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
@@ -67,18 +71,25 @@ def scratch_folder(spark) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint directory and continue from there.
+    """Write ``df`` once as Parquet below the shared checkpoint directory and continue from there.
 
     Cuts the lineage of an intermediate that several branches of a job read:
-    each branch then reads the checkpointed rows instead of recomputing them,
-    and a lost executor does not send the job back to the raw feed.
+    each branch reads only the columns it needs, and a lost executor does not
+    send the job back to the raw feed.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_folder(df.sparkSession)
+    write_facts(df, path)
+    return read_written(df, path)
+
+
+def write_facts(facts: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace a fact table whole, in one folder per value of the ``partition_by`` columns."""
+    facts.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def write_facts(facts: DataFrame, path: str) -> None:
-    facts.write.mode("overwrite").parquet(path)
+def read_written(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, to which ``rows`` were written, with their columns; it may be empty."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_keyed(records: DataFrame, path: str | None = None, kafka: Mapping[str, str] | None = None) -> None:
