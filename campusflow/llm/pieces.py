@@ -21,7 +21,9 @@ from campusflow.llm.hashing import mix, powers, row_blocks
 
 SPACE = "▁"
 #: Characters that are searched at a time; the words in them side by side.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
+#: Most answers about pairs that a worker remembers by name.
+REMEMBERED_PAIRS = 1 << 18
 #: Words longer than this, or with characters that no piece has, are searched one by one.
 SHORT_WORD = 48
 
@@ -136,7 +138,7 @@ class PieceModel:
         if (known := self.apart.get((a, b))) is None:
             may_merge = any(x + y in self.scores for x in self._edge(a, 1) for y in self._edge(b, 0))
             known = not may_merge or self.merged(a + b)[0] == [a, b]
-            if len(self.apart) > 2_000_000:
+            if len(self.apart) >= REMEMBERED_PAIRS:
                 self.apart.clear()
             self.apart[a, b] = known
         return known
@@ -189,7 +191,7 @@ class PieceModel:
     def _side_by_side(self, spans: Spans, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The search of ``stream`` over many short words at once: whether each is done, then ids and offsets."""
         longest = int(sizes.max(initial=0))
-        last, reach = np.full((longest + 1, len(starts)), -1, np.int32), np.zeros((longest + 1, len(starts)), np.int64)
+        last, reach = np.full((longest + 1, len(starts)), -1, np.int32), np.zeros((longest + 1, len(starts)), np.int8)
         order = np.argsort(-sizes, kind="stable")
         starts, sizes = starts[order], sizes[order]
         # running sums from each word's start, so that a stretch's hash needs the same factor in all words
@@ -313,7 +315,7 @@ def encode_pieces(docs: DataFrame, model_file: str, column: str = "piece_ids") -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = model.value
-        for batch in row_blocks(batches, "text"):
+        for batch in row_blocks(batches, "text", 2 * BLOCK_CHARS):
             texts = batch.column("text")
             ids = own.encode_all(texts.to_pylist())
             offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
