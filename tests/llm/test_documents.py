@@ -91,6 +91,16 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(rows[i].text == copies for i in range(len(ODD) + 40, len(texts)))
 
 
+def test_lines_recur_by_unlike_documents(spark):
+    passage, footer, edited = prose(1, 30), prose(2, 60), prose(3, 200).split()
+    texts = [f"{prose(10, 90)}\n{passage}", f"{passage}\n{prose(11, 40)}\n{prose(12, 70)}"]
+    texts += [f"{prose(100 + i, 100)}\n{prose(200 + i, 100)}\n{footer}" for i in range(30)]  # one layout, one length
+    copies = ["\n".join([" ".join(edited[:100]), " ".join([*edited[100:150], f"edit{chr(97 + i)}", *edited[151:]]), prose(4, 20)]) for i in range(20)]
+    rows = {r.doc_id: r.text for r in without_recurring_lines(frame(spark, texts + copies)).collect()}
+    expected = ["\n".join(x for x in t.split("\n") if x not in (passage, footer)) for t in texts]
+    assert [rows[i] for i in range(len(rows))] == expected + copies
+
+
 def test_shards_are_equal_and_follow_the_mixture(spark):
     docs = frame(spark, ["t"] * 5003)
     rows = sharded(docs, 8).collect()
