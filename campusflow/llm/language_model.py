@@ -1,164 +1,174 @@
 """Scores by cross-entropy difference: how much better a model of target text predicts a document than a model of
 all text does.
 
-Both are bigram models over one vocabulary, smoothed alike with their unigrams. Their counts come from every
-document. A worker needs only the difference of the two losses for each pair of words, and for pairs too rare to
-be kept it follows from the unigrams. What is kept is defined by its share of all words, so the tables that every
-worker gets have a fixed largest size while the counting itself is spread like the corpus.
+Both are bigram models over all words, smoothed alike with their unigrams. Their counts come from every document,
+and every word and pair keeps its own. The difference of the two losses is a sum over a text's words and pairs, to
+which one that neither model knows adds nothing. Frequent keys are few, whatever the size of the corpus: workers hold
+their losses. The losses of all others stay a distributed table, which each document's rarer keys are joined with.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.graph import saved
-from campusflow.llm.hashing import row_blocks, word_hashes
+from campusflow.llm.hashing import mix, row_blocks, word_hashes
 
-#: A word is in the vocabulary if it makes up this share of all words: 200,000 words at most.
-WORD_SHARE = 5e-6
-#: A pair has its own count if it makes up this share of the target's or of all words: 2,000,000 pairs at most.
-PAIR_SHARE = 1e-6
+#: A word or pair is frequent if it makes up this share of all words: 4,000,000 pairs at most.
+FREQUENT = 2.5e-7
 #: Weight of the unigrams in a pair's probability, in words.
 SMOOTHING = 50.0
 #: Different keys that a task counts before it hands the counts on.
 HELD = 1 << 21
+#: Stands for the word before a text's first one.
+START = np.uint64(0x5EED)
 
 
 class Counter:
-    """Counts of 64-bit keys of one task, handed on in parts of bounded size."""
+    """Counts of 64-bit keys of one task, target and other texts apart, handed on in parts of bounded size.
 
-    def __init__(self, columns: int = 1):
-        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
-        self.columns, self.size = columns, 0
+    ``second`` goes with each key: a pair's second word.
+    """
+
+    def __init__(self):
+        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.size = 0
 
-    def add(self, keys: np.ndarray, column: np.ndarray | int = 0) -> None:
-        found, back = np.unique(keys, return_inverse=True)
-        counts = np.bincount(back * self.columns + column, minlength=len(found) * self.columns).reshape(-1, self.columns)
-        self.parts.append((found, counts))
+    def add(self, keys: np.ndarray, second: np.ndarray, target: np.ndarray) -> None:
+        found, first, back = np.unique(keys, return_index=True, return_inverse=True)
+        self.parts.append((found, second[first], np.bincount(back * 2 + target, minlength=len(found) * 2).reshape(-1, 2)))
         self.size += len(found)
         if self.size > HELD:
             self.parts = [self.total()]
             self.size = len(self.parts[0][0])
 
-    def total(self) -> tuple[np.ndarray, np.ndarray]:
-        if not self.parts:
-            return np.zeros(0, np.uint64), np.zeros((0, self.columns), np.int64)
-        keys, counts = (np.concatenate(x) for x in zip(*self.parts, strict=True))
+    def total(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, second, counts = (np.concatenate(x) for x in zip(*self.parts, strict=True))
         order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
+        keys, second, counts = keys[order], second[order], counts[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-        return keys[first], np.add.reduceat(counts, first, 0) if len(keys) else counts
+        return keys[first], second[first], np.add.reduceat(counts, first, 0) if len(keys) else counts
 
-    def take(self, names: list[str], least: int = 0) -> Iterator[pa.RecordBatch]:
+    def take(self, least: int = 0) -> Iterator[pa.RecordBatch]:
         if self.size > least:
-            keys, counts = self.total()
+            keys, second, counts = self.total()
             self.parts, self.size = [], 0
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *(pa.array(counts[:, i]) for i in range(self.columns))], names)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(second.view(np.int64)), pa.array(counts[:, 0]), pa.array(counts[:, 1])], ["key", "second", "other", "target"])
 
 
+@dataclass
 class LossDifference:
-    """Target loss less background loss, for each pair of neighbouring words."""
-
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, target: np.ndarray, background: np.ndarray, target_words: np.ndarray, background_words: np.ndarray):
-        """``words`` are sorted hashes; the last two give each word's count, other words' and text starts' at the end."""
-        self.words, self.pairs = words, pairs
-        size = len(words) + 2
-        self.after, self.alone = np.zeros(size), np.zeros(size)
-        self.own = np.zeros(len(pairs))
-        second = (pairs % np.uint64(size)).astype(np.int64)
-        for sign, in_pairs, in_words in ((-1, target, target_words), (1, background, background_words)):
-            chance = (in_words + 1) / (in_words[:-1].sum() + size - 1)
-            self.alone += sign * np.log(chance)
-            self.after += sign * np.log(SMOOTHING / (in_words + SMOOTHING))
-            self.own += sign * np.log1p(in_pairs / (SMOOTHING * chance[second]))
-
-    def scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words of each text and the mean difference over them; 0 for a text without words."""
-        hashes, offsets = word_hashes(texts)
-        before, word = pair_keys(self.words, hashes, offsets)
-        loss = self.after[before] + self.alone[word]
-        if len(self.pairs):
-            keys = before.astype(np.uint64) * np.uint64(len(self.words) + 2) + word.astype(np.uint64)
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            loss += np.where(self.pairs[at] == keys, self.own[at], 0)
-        sizes = np.diff(offsets)
-        total = np.concatenate(([0.0], np.cumsum(loss)))
-        return sizes, (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(sizes, 1)
-
-
-def pair_keys(words: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary numbers of each word and of the one before it: unknown words share one, text starts another."""
-    unknown, start = len(words), len(words) + 1
-    word = np.full(len(hashes), unknown, np.int64)
-    if len(words):
-        at = np.minimum(np.searchsorted(words, hashes), unknown - 1)
-        word = np.where(words[at] == hashes, at, unknown)
-    before = np.concatenate(([start], word[:-1]))[: len(word)]
-    before[offsets[:-1][np.diff(offsets) > 0]] = start
-    return before, word
-
-
-def fit_difference(docs: DataFrame) -> LossDifference:
+    """Target loss less background loss of each key: frequent ones sorted in arrays, the others in a table (key, loss)."""
+
+    keys: np.ndarray
+    losses: np.ndarray
+    rare: DataFrame
+
+
+def text_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of each word, of the word before it, and of both as a pair; and the rows' offsets in them.
+
+    A word has its hash as key, and the hash's complement where another word follows it.
+    """
+    words, offsets = word_hashes(texts)
+    before = np.concatenate(([START], words[:-1]))[: len(words)]
+    before[offsets[:-1][np.diff(offsets) > 0]] = START
+    return words, ~before, mix(mix(before) + words), offsets
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new folder that all executors share, and read from there."""
+    spark = df.sparkSession
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    path = f"{shared}/losses-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fit_difference(docs: DataFrame, frequent: float = FREQUENT) -> LossDifference:
     """Fit both models on ``docs`` (text, and in_target: whether it is target text; all rows are background)."""
-    context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("text").cast("string"), F.coalesce("in_target", F.lit(False)).alias("in_target")).where("text IS NOT NULL")
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter()
-        for batch in row_blocks(batches, "text"):
-            counter.add(word_hashes(batch.column("text"))[0])
-            yield from counter.take(["word", "n"], HELD // 2)
-        yield from counter.take(["word", "n"])
-
-    counted = saved(texts.select("text").mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    every = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = counted.where(F.col("n") >= max(2.0, WORD_SHARE * every)).select("word").toArrow()["word"].to_numpy()
-    words = np.sort(frequent.astype(np.int64).view(np.uint64))
-    size = len(words) + 2
-    shared = context.broadcast(words)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, names = Counter(2), ["pair", "background", "target"]
-        for batch in row_blocks(batches, "text"):
-            hashes, offsets = word_hashes(batch.column("text"))
-            before, word = pair_keys(shared.value, hashes, offsets)
-            target = np.repeat(batch.column("in_target").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(offsets))
-            counter.add(before.astype(np.uint64) * np.uint64(size) + word.astype(np.uint64), target)
-            yield from counter.take(names, HELD // 2)
-        yield from counter.take(names)
-
-    pairs = texts.mapInArrow(count_pairs, "pair long, background long, target long").groupBy("pair")
-    pairs = saved(pairs.agg(F.sum(F.col("background") + F.col("target")).alias("background"), F.sum("target").alias("target")))
-    in_words = [np.zeros(size), np.zeros(size)]
-    # how often each word comes first in a pair smooths it, how often second is its unigram; they differ at text ends
-    sums = pairs.groupBy((F.col("pair") % size).alias("word")).agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
-    for total, column in zip(in_words, ("target", "background"), strict=True):
-        total[sums["word"].to_numpy()] = sums[column].to_numpy()
-    starts = pairs.where(F.floor(F.col("pair") / size) == size - 1).agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
-    in_words[0][-1], in_words[1][-1] = starts
-    in_target = in_words[0][:-1].sum()
-    kept = pairs.where((F.col("background") >= max(2.0, PAIR_SHARE * every)) | (F.col("target") >= max(2.0, PAIR_SHARE * in_target))).toArrow().sort_by("pair")
+    def counted(pairs: bool) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counter = Counter()
+            for batch in row_blocks(batches, "text"):
+                words, _, both, offsets = text_keys(batch.column("text"))
+                target = batch.column("in_target").to_numpy(zero_copy_only=False).astype(np.int64)
+                each = np.repeat(target, np.diff(offsets))
+                if pairs:
+                    counter.add(both, words, each)
+                else:
+                    starts = target[np.diff(offsets) > 0]
+                    keys = np.append(words, np.full(len(starts), START))
+                    counter.add(keys, keys, np.append(each, starts))
+                yield from counter.take(HELD // 2)
+            yield from counter.take()
+
+        rows = texts.mapInArrow(count, "key long, second long, other long, target long")
+        return rows.groupBy("key", "second").agg(F.sum(F.col("other") + F.col("target")).alias("n"), F.sum("target").alias("target"))
+
+    words = saved(counted(False).drop("second"))
+    every, in_target, different = words.where(F.col("key") != int(START)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("target"), F.lit(0)), F.count("*")).first()
     # both models match in size: the background's counts are scaled to the target's
     scale = in_target / max(every, 1)
-    return LossDifference(words, kept["pair"].to_numpy().astype(np.int64).view(np.uint64), kept["target"].to_numpy(), scale * kept["background"].to_numpy(), in_words[0], scale * in_words[1])
+
+    def ratio(more: float) -> Column:
+        return F.log((F.col("n") * scale + more) / (F.col("target") + more))
+
+    def above_unigram(pair: Column, word: Column) -> Column:
+        return F.log1p(pair * (in_target + different + 1.0) / ((word + 1) * SMOOTHING))
+
+    alone = words.where(F.col("key") != int(START)).select("key", ratio(1.0).alias("loss"), "n")
+    followed = words.select(F.bitwise_not("key").alias("key"), (-ratio(SMOOTHING)).alias("loss"), "n")
+    second = words.select(F.col("key").alias("second"), F.col("n").alias("word_n"), F.col("target").alias("word_target"))
+    own = above_unigram(F.col("n") * scale, F.col("word_n") * scale) - above_unigram(F.col("target"), F.col("word_target"))
+    pairs = counted(True).join(second, "second").select("key", own.alias("loss"), "n")
+    losses = stored(alone.union(followed).union(pairs).select("key", F.col("loss").cast("float"), (F.col("n") >= frequent * every).alias("frequent")))
+    held = losses.where("frequent").select("key", "loss").toArrow()
+    keys = held["key"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return LossDifference(keys[order], held["loss"].to_numpy()[order], losses.where("NOT frequent").select("key", "loss"))
 
 
 def difference_scores(docs: DataFrame, model: LossDifference) -> DataFrame:
-    """Per document: doc_id, n_words and loss_difference, the mean over its words of target less background loss.
+    """Per document: doc_id (unique), n_words and loss_difference, the mean over its words of target less background loss.
 
     The lower it is, the more a text resembles the target. Texts that are null or have no words get 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.keys, model.losses))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "key", "n", "known"]
+        frequent, losses = shared.value
         for batch in row_blocks(batches, "text"):
-            sizes, scores = shared.value.scores(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(scores)], ["doc_id", "n_words", "loss_difference"])
+            *kinds, offsets = text_keys(batch.column("text"))
+            sizes, ids = np.diff(offsets), batch.column("doc_id")
+            row, known, rare = np.repeat(np.arange(len(sizes)), sizes), np.zeros(len(sizes)), []
+            for keys in kinds:
+                found = np.zeros(len(keys), bool)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+                    found = frequent[at] == keys
+                    known += np.bincount(row[found], losses[at[found]], len(sizes))
+                rare.append((row[~found], keys[~found]))
+            # a document's own row has a key that spreads it, whose loss is not looked at
+            yield pa.RecordBatch.from_arrays([ids, pa.array(mix(np.arange(len(sizes), dtype=np.uint64)).view(np.int64)), pa.array(sizes), pa.array(known)], names)
+            row, keys = (np.concatenate(x) for x in zip(*rare, strict=True))
+            order = np.lexsort((keys, row))
+            row, keys = row[order], keys[order]
+            first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (row[1:] != row[:-1]))[: len(keys)])
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(row[first])), pa.array(keys[first].view(np.int64)), pa.array(np.diff(first, append=len(keys))), pa.nulls(len(first), pa.float64())], names)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(run, "doc_id long, n_words long, loss_difference double")
+    parts = texts.mapInArrow(run, "doc_id long, key long, n long, known double").join(model.rare, "key", "left")
+    parts = parts.select("doc_id", F.when(F.col("known").isNotNull(), F.col("n")).alias("n"), F.coalesce("known", F.col("n") * F.col("loss"), F.lit(0.0)).alias("loss"))
+    total = parts.groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum("loss").alias("loss"))
+    return total.select("doc_id", "n_words", (F.col("loss") / F.greatest("n_words", F.lit(1))).alias("loss_difference"))

@@ -1,8 +1,10 @@
 """Operators on documents, against plain Python over small made-up texts with odd rows among them."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -169,6 +171,28 @@ def test_target_text_has_the_lower_loss(spark):
     assert sum(scores[i].loss_difference for i in target) < sum(scores[i].loss_difference for i in rest)
 
 
+def test_losses_count_every_word_and_pair(spark):
+    texts = [*ODD[:6], *(prose(i, 40) + f" only{i} rare{i % 7}" for i in range(30)), prose(99, 3000)]
+    words = [(t or "").split() for t in texts]
+    counts = [Counter(), Counter()]  # of all texts and of the target
+    for i, own in enumerate(words):
+        for count in counts[: 1 + (i % 3 == 0)]:
+            count.update(own + list(zip([None, *own], own)) + [None] * bool(own))
+    total = [sum(n for k, n in count.items() if isinstance(k, str)) for count in counts]
+    size, scale = total[1] + sum(isinstance(k, str) for k in counts[0]) + 1, (total[1] / total[0], 1)
+
+    def loss(model, before, word):
+        n = lambda key: counts[model][key] * scale[model]
+        return -math.log((n((before, word)) + 50 * (n(word) + 1) / size) / (n(before) + 50))
+
+    expected = [sum(loss(1, *p) - loss(0, *p) for p in zip([None, *own], own)) / max(len(own), 1) for own in words]
+    docs = frame(spark, texts).selectExpr("*", "doc_id % 3 = 0 AS in_target")
+    for frequent in (0, 0.002, 2):  # held by workers: all words and pairs, some, none
+        rows = sorted(difference_scores(docs, fit_difference(docs, frequent)).collect(), key=lambda r: r.doc_id)
+        assert [r.n_words for r in rows] == [len(own) for own in words]
+        assert [r.loss_difference for r in rows] == pytest.approx(expected, abs=1e-5)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
