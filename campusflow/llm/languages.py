@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,7 +83,8 @@ def clustered(x: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
 def fit_languages(texts: DataFrame) -> LanguageModel:
     """Fit on ``texts`` (text, lang). Rows without text or language are left out.
 
-    The features' document frequencies are counted over all rows, the centroids over at most ``SAMPLE_ROWS``.
+    The features' document frequencies are counted over all rows, the centroids over a sample of about
+    ``SAMPLE_ROWS`` different texts, with an equal part for each language.
     """
     rows = texts.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
 
@@ -98,19 +99,22 @@ def fit_languages(texts: DataFrame) -> LanguageModel:
     documents = found.get(FEATURES, 0)
     weights = np.log((1 + documents) / (1 + np.array([found.get(i, 0) for i in range(FEATURES)]))).astype(np.float32) + 0.1
 
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    each = SAMPLE_ROWS // max(len(sizes), 1)
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect()}
+    each = max(SAMPLE_ROWS // max(len(sizes), 1), 1)
     share = F.lit(0.0)
     for name, n in sizes.items():
-        share = F.when(F.col("lang") == name, min(1.0, each / n)).otherwise(share)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+        share = F.when(F.col("lang") == name, min(1.0, 2 * each / n)).otherwise(share)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text").distinct()
+    # twice as many are drawn as are taken, so that a language has its part whatever the draw
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text", F.lit(1)), "text"))
+    sample = sample.withColumn("place", place).where(F.col("place") <= each).select("lang", "text")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_blocks(batches, "text"):
             counts = gram_counts(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([c.astype(np.float16).tobytes() for c in np.log1p(counts)], pa.binary())], ["lang", "logs"])
 
-    taken = sample.mapInArrow(vectors, "lang string, logs binary").limit(2 * SAMPLE_ROWS).toArrow()
+    taken = sample.mapInArrow(vectors, "lang string, logs binary").toArrow()
     langs = np.array(taken["lang"].to_pylist(), object)
     centroids, names, least = [np.zeros((0, FEATURES), np.float32)], [], []
     for name in sorted(set(langs)):

@@ -149,6 +149,13 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in languages(docs, fit_languages(training.limit(0))).collect()} == {"und"}
 
 
+def test_copies_leave_room_for_other_languages(spark):
+    drawn = spark.range(100).selectExpr("concat('kalo mine ', id) AS text").where("pmod(xxhash64(text), 1000000) < 50000").first().text
+    copies = spark.range(20_000).selectExpr(f"'{drawn}' AS text", "'aa' AS lang")
+    others = spark.range(40).selectExpr("concat('zexu qyvi ', id) AS text", "'bb' AS lang")
+    assert set(fit_languages(copies.union(others)).names) == {"aa", "bb"}
+
+
 def test_toxic_texts_are_learned_from_some_of_them(spark):
     # "vilebad" stands for an insult; half of the toxic texts are not labelled as such
     texts = [*ODD, *(prose(i, 40) + (" vilebad " + prose(i + 9999, 20) if i % 5 == 0 else "") for i in range(600))]
