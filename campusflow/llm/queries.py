@@ -14,6 +14,7 @@ from campusflow.llm.line_templates import without_recurring_lines
 from campusflow.llm.near_text import near_duplicates
 from campusflow.llm.near_vectors import near_vectors
 from campusflow.llm.pieces import decode_pieces, encode_pieces
+from campusflow.llm.ranked_search import ranked_search
 from campusflow.llm.shards import sharded
 from campusflow.llm.token_counts import token_counts
 from campusflow.llm.toxicity import fit_toxicity, toxicity_scores
@@ -95,3 +96,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
     return difference_scores(docs, fit_difference(docs.join(good, "doc_id", "left")))
+
+
+def item_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each item of the benchmark best."""
+    return ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
