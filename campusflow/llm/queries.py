@@ -18,6 +18,8 @@ from campusflow.llm.ranked_search import ranked_search
 from campusflow.llm.shards import sharded
 from campusflow.llm.token_counts import token_counts
 from campusflow.llm.toxicity import fit_toxicity, toxicity_scores
+from campusflow.llm.web_archives import archive_records, page_id, read_records, split_archives, write_archives
+from campusflow.sources.sinks import scratch_folder
 
 #: Scores from which a text counts as toxic.
 TOXIC_FROM = 0.3
@@ -101,3 +103,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def item_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each item of the benchmark best."""
     return ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives below the session's shared folder, and what those archives hold."""
+    out = scratch_folder(spark)
+    write_archives(archive_records(table(spark, folder, "pages")), f"{out}/streams")
+    records = read_records(split_archives(spark, f"{out}/streams", f"{out}/archives"))
+    return records.select(page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to"))
