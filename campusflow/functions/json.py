@@ -58,3 +58,17 @@ def json_text(v: Column, path: str) -> Column:
     """The JSON text of a nested value, null when absent or JSON null."""
     node = F.try_variant_get(v, path, "variant")
     return F.when(present(v, path), F.to_json(node))
+
+
+def fields(v: Column, path: str = "$") -> Column:
+    """The fields of a JSON object as map<string,variant>, without nulls; none if there is no object."""
+    none = F.create_map().cast("map<string,variant>")
+    return F.coalesce(F.map_filter(F.try_variant_get(v, path, "map<string,variant>"), lambda _, x: ~F.is_variant_null(x)), none)
+
+
+def overlay(*objects: Column) -> Column:
+    """One map<string,variant> of several: of fields with one name, the last that is not null stands."""
+    out = objects[0]
+    for later in objects[1:]:
+        out = F.map_zip_with(out, later, lambda _, a, b: F.coalesce(b, a))
+    return out

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from campusflow.functions import json as J
 from campusflow.functions.time import from_millis, seconds_of, utc_date
-from campusflow.operators.ordered import first_per_key, next_in_key
+from campusflow.operators.ordered import evened, first_per_key, next_in_key
 from campusflow.sources.topics import first_copies, text_key
 
 SEQ = ["kafka_partition", "kafka_offset"]
 BY_TIME = ["ts", "kafka_partition", "kafka_offset"]
 
 
-def _log_fields(v: Column, detail: bool) -> dict[str, Column]:
-    fields = {
+def _log_fields(v: Column) -> dict[str, Column]:
+    return {
         "mid": J.get(v, "$.common.mid"),
         "uid": J.get(v, "$.common.uid"),
         "sid": J.get(v, "$.common.sid"),
@@ -48,25 +48,13 @@ def _log_fields(v: Column, detail: bool) -> dict[str, Column]:
             J.get(v, "$.actions", "array<variant>"), lambda a: F.try_variant_get(a, "$.ts", "bigint")
         ),
     }
-    if detail:
-        for name, path in [
-            ("common_json", "$.common"),
-            ("page_json", "$.page"),
-            ("start_json", "$.start"),
-            ("err_json", "$.err"),
-            ("video_json", "$.appVideo"),
-            ("displays_json", "$.displays"),
-            ("actions_json", "$.actions"),
-        ]:
-            fields[name] = J.json_text(v, path)
-    return fields
 
 
 def log_records(app_log: DataFrame, detail: bool = False, fields: list[str] | None = None) -> DataFrame:
     """Valid click-log records, one per distinct text, with typed fields.
 
     Columns: kafka_partition, kafka_offset, kafka_time and the fields of
-    ``_log_fields`` (plus JSON text of each part when ``detail``), or only
+    ``_log_fields`` (plus the whole ``record`` as text when ``detail``), or only
     ``fields`` when given.  The JSON is parsed once, on the map side, and only
     the typed fields cross the shuffle that removes repeated deliveries, so a
     job that needs few fields should name them.
@@ -74,7 +62,7 @@ def log_records(app_log: DataFrame, detail: bool = False, fields: list[str] | No
     parsed = app_log.select(
         "kafka_partition", "kafka_offset", "kafka_time", "value", J.parse_object(F.col("value")).alias("_v")
     )
-    all_fields = _log_fields(F.col("_v"), detail)
+    all_fields = _log_fields(F.col("_v")) | ({"record": F.col("value")} if detail else {})
     fields = all_fields if fields is None else {n: all_fields[n] for n in fields}
     projected = parsed.select(
         "kafka_partition",
@@ -125,7 +113,7 @@ def repair_new_flags(records: DataFrame) -> DataFrame:
     firsts = first_per_key(
         with_day.filter(F.col("mid").isNotNull()), ["mid"], BY_TIME, ["is_new_claim", "_day"]
     ).select("mid", F.col("is_new_claim").alias("_first_claim"), F.col("_day").alias("_first_day"))
-    joined = with_day.join(firsts, "mid", "left")
+    joined = with_day.join(evened(firsts), "mid", "left")
     claim = F.col("is_new_claim")
     stands = (F.col("_first_claim") == "1") & (F.col("_day") == F.col("_first_day"))
     is_new = (
@@ -206,51 +194,82 @@ def split_entries(recs: DataFrame) -> DataFrame:
 
 
 COMMON = ["mid", "uid", "sid", "sc", "vc", "ch", "ar", "is_new"]
+PAGE = ["page_id", "last_page_id", "item", "item_type", "during_time"]
 
 
-def fact_tables(app_log: DataFrame) -> dict[str, DataFrame]:
-    """The six fact tables of the split, with the record's own fields.
+def log_facts(recs: DataFrame) -> DataFrame:
+    """The fact rows of detailed records (``repaired_records`` with ``detail``), each with its own JSON ``record``.
 
-    Start, error, video and page facts keep the record parts as JSON text (page
-    facts without err, displays and actions); display and action facts merge
-    the common and page fields with the element's own fields.
+    An error keeps the whole log record; start and video facts leave out err, page facts displays and actions too.
+    A display or action is its element's fields, overlaid by those of common and of page. All fields stay, known or
+    not; nulls count as absent, and is_new is the repaired one. Known fields are columns as well.
     """
-    return fact_tables_of(repaired_records(app_log, detail=True))
-
-
-def fact_tables_of(recs: DataFrame) -> dict[str, DataFrame]:
-    """``fact_tables`` over repaired records with the JSON text of their parts."""
-    base = ["kafka_partition", "kafka_offset", *COMMON, "event_time", "common_json"]
-    out = {
-        "start": recs.filter(F.col("kind") == "start").select(*base, "start_json", "page_json", "err_json"),
-        "error": recs.filter(F.col("has_err")).select(*base, "err_json", "start_json", "page_json", "video_json",
-                                                    "displays_json", "actions_json"),
-        "video": recs.filter(F.col("kind") == "video").select(*base, "video_json", "video_id", "play_sec"),
-        "page": recs.filter(F.col("kind") == "page").select(
-            *base, "page_json", "page_id", "last_page_id", "item", "item_type", "during_time"
-        ),
-    }
-    pages = recs.filter(F.col("kind") == "page")
-    page_cols = ["page_id", "last_page_id", "item", "item_type", "during_time"]
-    disp = pages.select(
-        "kafka_partition", "kafka_offset", *COMMON, *page_cols, "event_time",
-        F.posexplode(F.try_variant_get(F.try_parse_json("displays_json"), "$", "array<map<string,string>>")),
-    )
-    out["display"] = disp.select(
-        "kafka_partition", "kafka_offset", F.col("pos").alias("item_pos"), *COMMON, *page_cols,
-        *[F.col("col")[k].alias(f"display_{k}") for k in ["display_type", "item", "item_type", "order", "pos_id"]],
-        "event_time",
-    )
-    act = pages.select(
-        "kafka_partition", "kafka_offset", *COMMON, *page_cols, "ts",
-        F.posexplode(F.try_variant_get(F.try_parse_json("actions_json"), "$", "array<map<string,string>>")),
-    )
-    out["action"] = act.select(
-        "kafka_partition", "kafka_offset", F.col("pos").alias("item_pos"), *COMMON, *page_cols,
-        *[F.col("col")[k].alias(f"action_{k}") for k in ["action_id", "item", "item_type"]],
-        from_millis(F.coalesce(F.col("col")["ts"].try_cast("bigint"), F.col("ts"))).alias("event_time"),
-    )
-    return out
+    parsed = recs.withColumn("_v", F.parse_json("record"))
+    v = F.col("_v")
+
+    def text(name: str, value: Column) -> Column:
+        return F.create_map(F.lit(name), value.cast("variant"))
+
+    parts = parsed.select(
+        "*",
+        J.overlay(J.fields(v, "$.common"), text("is_new", F.col("is_new"))).alias("_common"),
+        J.fields(v, "$.page").alias("_page"),
+        J.fields(v).alias("_all"),
+    ).withColumn("_all", J.overlay(F.col("_all"), F.create_map(F.lit("common"), F.to_variant_object("_common"))))
+
+    def entry(kind: Column, record: Column, pos: Column | None = None, ts: Column | None = None, own: Column | None = None) -> Column:
+        def of_element(name: str) -> Column:
+            return F.col(name) if own is None else F.coalesce(F.col(name), J.get(own, f"$.{name}"))
+
+        return F.struct(
+            kind.alias("kind"), (F.lit(None) if pos is None else pos).cast("int").alias("item_pos"),
+            (F.col("ts") if ts is None else ts).cast("long").alias("ts"), F.to_json(record).alias("record"),
+            of_element("item").alias("item"), of_element("item_type").alias("item_type"))
+
+    def without(*names: str) -> Column:
+        return F.map_filter("_all", lambda name, _: ~name.isin(*names))
+
+    def elements(name: str, kind: str, own_time: bool) -> Column:
+        def one(x: Column, i: Column) -> Column:
+            ts = F.coalesce(J.get(x, "$.ts", "bigint"), F.col("ts")) if own_time else F.col("ts")
+            return entry(F.lit(kind), J.overlay(J.fields(x), F.col("_common"), F.col("_page"), text("ts", ts)), i, ts, x)
+
+        return F.when(F.col("kind") == "page", F.transform(J.get(v, f"$.{name}", "array<variant>"), one))
+
+    own = F.when(F.col("kind") == "page", without("err", "displays", "actions")).otherwise(without("err"))
+    single = F.array(F.when(F.col("kind").isNotNull(), entry(F.col("kind"), own)),
+                     F.when(F.col("has_err"), entry(F.lit("error"), F.col("_all"))))
+    several = [F.coalesce(x, F.array()) for x in (elements("displays", "display", False), elements("actions", "action", True))]
+    plain = [c for c in (*COMMON, *PAGE) if c not in ("item", "item_type")]
+    rows = parts.select("kafka_partition", "kafka_offset", *plain, "video_id", "play_sec",
+                        F.explode(F.filter(F.concat(single, *several), lambda e: e.isNotNull())).alias("e"))
+    return rows.select(
+        "kafka_partition", "kafka_offset", "e.kind", "e.item_pos", *COMMON, "page_id", "last_page_id", "e.item",
+        "e.item_type", "during_time", "video_id", "play_sec", from_millis(F.col("e.ts")).alias("event_time"), "e.record")
+
+
+#: Topics of the exported log, by kind of fact.
+TOPICS = {"start": "start", "error": "err", "page": "page", "display": "display", "action": "action", "video": "appvideo"}
+
+
+def topic_records(facts: DataFrame, prefix: str = "dwd_traffic_") -> DataFrame:
+    """``log_facts`` as records for one topic per kind: topic, kafka_partition, kafka_offset, item_pos and value."""
+    names = F.create_map(*[F.lit(x) for kind, topic in TOPICS.items() for x in (kind, prefix + topic)])
+    return facts.select(names[F.col("kind")].alias("topic"), "kafka_partition", "kafka_offset", "item_pos", F.col("record").alias("value"))
+
+
+def read_topic_records(records: DataFrame) -> DataFrame:
+    """``topic_records`` with the device, new-visitor flag, page, item and time that each value states."""
+    parsed = records.withColumn("_v", F.try_parse_json("value"))
+    v, element = F.col("_v"), F.col("item_pos").isNotNull()
+
+    def either(flat: str, nested: str) -> Column:
+        return F.when(element, J.get(v, f"$.{flat}")).otherwise(J.get(v, nested))
+
+    return parsed.select(
+        *records.columns, either("mid", "$.common.mid").alias("mid"), either("is_new", "$.common.is_new").alias("is_new"),
+        either("page_id", "$.page.page_id").alias("page_id"), either("item", "$.page.item").alias("item"),
+        J.get(v, "$.ts", "bigint").alias("ts"))
 
 
 def session_sources(app_log: DataFrame) -> DataFrame:

@@ -31,6 +31,15 @@ def order_struct(order: Sequence[str | Column], payload: Sequence[str | Column]
     return F.struct(*fields)
 
 
+def evened(per_key: DataFrame) -> DataFrame:
+    """``per_key``, one row for each key of a join, dealt out evenly before that join deals it by key.
+
+    Spark splits the rows of a hot key among tasks only if both sides of the join come straight from a shuffle,
+    which an aggregate by the same key does not.
+    """
+    return per_key.hint("rebalance")
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The earliest row per key by ``order`` (nulls last), as ``keys`` + ``columns``.
 
@@ -75,7 +84,7 @@ def next_in_key(
         *[F.lead(c).over(link).alias(f"_after_{c}") for c in carry],
         F.lead("_bucket").over(link).isNotNull().alias("_has_after"),
     )
-    joined = rows.join(linked, [key, "_bucket"], "left")
+    joined = rows.join(evened(linked), [key, "_bucket"], "left")
     out = joined
     for c in carry:
         out = out.withColumn(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import keyword_array
@@ -24,6 +24,7 @@ from campusflow.operators import reports as R
 from campusflow.operators import sequences as Q
 from campusflow.operators import summaries as S
 from campusflow.sources import sinks
+from campusflow.sources.catalog import Catalog
 from campusflow.sources.sinks import materialize
 from campusflow.sources.tables import FEEDS, Tables
 from campusflow.sources.topics import read_from_offsets
@@ -36,12 +37,16 @@ class Warehouse:
 
     Intermediate DataFrames are created once per instance, so a job that uses
     the same facts in several places reads and parses the inputs once per
-    plan branch; Spark reuses identical shuffle stages between branches.
+    plan branch; Spark reuses identical shuffle stages between branches.  With
+    ``written``, facts and dimensions are opened there by name instead, and no
+    raw feed is read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shared: tuple[str, ...] = ("log_records",), **params):
+    def __init__(self, spark: SparkSession, folder: str, shared: tuple[str, ...] = ("log_records",),
+                 until: Column | None = None, written: Catalog | None = None, **params):
         self.spark = spark
-        self.t = Tables(spark, folder)
+        self.t = Tables(spark, folder, until)
+        self.written = written
         # The parsed, deduplicated click log feeds the new-visitor repair twice
         # (per-device first records and the records themselves), so it is
         # computed once per job by default.
@@ -57,8 +62,11 @@ class Warehouse:
         self.p.update(params)
         self._cache: dict[str, DataFrame] = {}
 
-    def _once(self, name, build):
+    def _once(self, name, build, table: str | None = None):
         if name not in self._cache:
+            if table and self.written:
+                self._cache[name] = self.written.table(table)
+                return self._cache[name]
             df = build()
             if name in self.shared:
                 # A base read by several branches of one job is computed once and
@@ -67,11 +75,6 @@ class Warehouse:
             self._cache[name] = df
         return self._cache[name]
 
-    def write_core(self) -> None:
-        """Write the shared intermediates (parsed log, change rows, dimensions, sessions) for use across actions."""
-        for name in ("log_records", "records", "changes", "dims", "sessions", "visits", "order_facts"):
-            self._cache[name] = materialize(getattr(self, name)())
-
     def size(self, summary: str, default: str) -> str:
         return self.p["sizes"].get(summary, default)
 
@@ -83,16 +86,23 @@ class Warehouse:
         return self._once("records", lambda: L.repair_records(self.log_records()))
 
     def pages(self) -> DataFrame:
+        if self.written:
+            return self._once("pages", lambda: self.written.table("log_page").withColumn("ts", F.unix_millis("event_time")))
         return self._once("pages", lambda: self.records().filter(F.col("kind") == "page"))
 
+    def videos(self) -> DataFrame:
+        return self._once("videos", lambda: self.records().filter(F.col("kind") == "video"), "log_video")
+
     def sessions(self) -> DataFrame:
         return self._once("sessions", lambda: L.session_sources(self.t.app_log))
 
     def visits(self) -> DataFrame:
+        if self.written:
+            return self._once("visits", lambda: self.written.table("unique_visitor_facts", dated=True))
         return self._once("visits", lambda: L.first_visits(self.pages()))
 
     def bounces(self) -> DataFrame:
-        return self._once("bounces", lambda: L.bounces(self.pages(), self.p["bounce_within"]))
+        return self._once("bounces", lambda: L.bounces(self.pages(), self.p["bounce_within"]), "bounce_facts")
 
     def keyword_tokens(self) -> DataFrame:
         def build():
@@ -112,7 +122,11 @@ class Warehouse:
         return self._once("changes", lambda: C.changelog_rows(self.t.db_changes))
 
     def dims(self) -> DataFrame:
-        return self._once("dims", lambda: D.dimension_sync(self.t.catalog_changes, self.t.config_changes))
+        return self._once("dims", lambda: D.dimension_sync(self.t.catalog_changes, self.t.config_changes),
+                          "dimension_rows")
+
+    def source_names(self) -> DataFrame:
+        return self._once("source_names", lambda: D.source_names(self.t.config_changes), "source_names")
 
     def hierarchy(self) -> DataFrame:
         return self._once("hierarchy", lambda: D.course_hierarchy(self.dims()))
@@ -120,21 +134,31 @@ class Warehouse:
     def order_facts(self) -> DataFrame:
         return self._once("order_facts", lambda: X.order_detail_facts(
             self.changes(), self.sessions(), self.t.source_snapshot, self.t.province_snapshot,
-            self.p["order_within"]))
+            self.p["order_within"]), "order_detail_facts")
+
+    def registers(self) -> DataFrame:
+        return self._once("registers", lambda: X.user_register_facts(self.changes()), "user_register_facts")
+
+    def comments(self) -> DataFrame:
+        return self._once("comments", lambda: X.comment_facts(self.changes()), "comment_facts")
+
+    def reviews(self) -> DataFrame:
+        return self._once("reviews", lambda: X.review_facts(self.changes()), "review_facts")
 
     def payment_facts(self) -> DataFrame:
         return self._once("payment_facts", lambda: X.payment_facts(
-            self.changes(), self.order_facts(), self.p["payment_within"]))
+            self.changes(), self.order_facts(), self.p["payment_within"]), "payment_facts")
 
     def cart_facts(self) -> DataFrame:
         return self._once("cart_facts", lambda: X.cart_add_facts(self.changes(), self.sessions(),
-                                                                  self.t.source_snapshot))
+                                                                  self.t.source_snapshot), "cart_add_facts")
 
     def score_facts(self) -> DataFrame:
-        return self._once("score_facts", lambda: X.exam_score_facts(self.changes(), self.dims()))
+        return self._once("score_facts", lambda: X.exam_score_facts(self.changes(), self.dims()), "exam_score_facts")
 
     def answer_facts(self) -> DataFrame:
-        return self._once("answer_facts", lambda: X.exam_answer_facts(self.changes(), self.dims()))
+        return self._once("answer_facts", lambda: X.exam_answer_facts(self.changes(), self.dims()),
+                          "exam_answer_facts")
 
     def exam_rows(self) -> DataFrame:
         return self._once("exam_rows", lambda: S.exam_rows(self.score_facts()))
@@ -152,11 +176,11 @@ class Warehouse:
         return S.page_visitor_window(self.pages(), self.size("page_visitor_window", "5 seconds"))
 
     def source_visitor_window(self) -> DataFrame:
-        return S.source_visitor_window(self.visits(), D.source_names(self.t.config_changes),
+        return S.source_visitor_window(self.visits(), self.source_names(),
                                        self.size("source_visitor_window", "10 seconds"))
 
     def register_window(self) -> DataFrame:
-        return S.register_window(X.user_register_facts(self.changes()), self.size("register_window", "5 seconds"))
+        return S.register_window(self.registers(), self.size("register_window", "5 seconds"))
 
     def active_user_window(self) -> DataFrame:
         return S.active_user_window(self.visits(), self.returns(), self.size("active_user_window", "10 seconds"))
@@ -177,21 +201,20 @@ class Warehouse:
             self.order_facts(), self.size("source_province_order_window", "10 seconds")))
 
     def video_play_window(self) -> DataFrame:
-        videos = self.records().filter(F.col("kind") == "video")
         dims = self.dims()
         return S.video_play_window(
-            videos,
+            self.videos(),
             D.dimension(dims, "dim_video_info", {"chapter_id": "bigint"}),
             D.dimension(dims, "dim_chapter_info", {"chapter_name": "string"}),
             self.size("video_play_window", "5 seconds"),
         )
 
     def comment_window(self) -> DataFrame:
-        return S.comment_window(X.comment_facts(self.changes()), self.hierarchy(),
+        return S.comment_window(self.comments(), self.hierarchy(),
                                 self.size("comment_window", "5 seconds"))
 
     def review_window(self) -> DataFrame:
-        return S.review_window(X.review_facts(self.changes()), self.hierarchy(), self.size("review_window", "5 seconds"))
+        return S.review_window(self.reviews(), self.hierarchy(), self.size("review_window", "5 seconds"))
 
     def course_exam_window(self) -> DataFrame:
         return S.exam_window(self.exam_rows(), "course_id", self.size("course_exam_window", "2 hours"))
@@ -262,12 +285,18 @@ def topic_read_from_offsets(spark: SparkSession, folder: str, topic: str = "app_
 def log_split(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the six fact tables of the click log and its rejects; return one row per fact."""
     app_log = Tables(spark, folder).app_log
-    out = out or sinks.scratch_folder(spark)
-    records = materialize(L.repaired_records(app_log, detail=True))
-    for kind, rows in L.fact_tables_of(records).items():
-        _facts(rows, f"log_{kind}", out)
-    _facts(L.log_quarantine(app_log), "log_rejects", out)
-    return L.split_entries(records)
+    tables = Catalog(spark, out or sinks.scratch_folder(spark))
+    tables.write_log(L.log_facts(L.repaired_records(app_log, detail=True)))
+    tables.write({"log_rejects": L.log_quarantine(app_log)})
+    return tables.log().select("kafka_partition", "kafka_offset", "kind", "item_pos", "mid", "is_new", "event_time")
+
+
+def log_topics_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The facts of the click log as JSON records, in one folder of JSON lines per topic, as read back from there."""
+    records = L.topic_records(L.log_facts(L.repaired_records(Tables(spark, folder).app_log, detail=True)))
+    path = _path(records, "log_topics", out)
+    sinks.write_topics(records, path)
+    return L.read_topic_records(sinks.read_topics(spark, path, records.schema))
 
 
 def feed_health(spark: SparkSession, folder: str, offsets: Mapping[str, Mapping[int, int]] | None = None) -> DataFrame:

@@ -100,6 +100,24 @@ def write_keyed(records: DataFrame, path: str | None = None, kafka: Mapping[str,
         records.select("key", "value").write.mode("overwrite").json(path)
 
 
+def write_topics(records: DataFrame, path: str | None = None, kafka: Mapping[str, str] | None = None) -> None:
+    """Write records to the topic that each names, one folder of JSON lines a topic or, given Kafka options, there.
+
+    A repeated run replaces the folders. Kafka can't replace records: it gets each record's position as its key, by
+    which a compacted topic keeps one copy.
+    """
+    if kafka:
+        key = F.concat_ws("-", "kafka_partition", "kafka_offset", "item_pos")
+        records.select("topic", key.alias("key"), "value").write.format("kafka").options(**kafka).save()
+    else:
+        records.write.mode("overwrite").partitionBy("topic").json(path)
+
+
+def read_topics(spark, path: str, schema) -> DataFrame:
+    """The records that ``write_topics`` wrote to folders, in their own column order."""
+    return spark.read.schema(schema).json(path).select(*schema.names)
+
+
 def write_dimensions(dims: DataFrame, rules: DataFrame, folder: str) -> list[str]:
     """Materialise each sink table named by the rules as text columns under ``folder/<sink_table>``.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEEDS = ("app_log", "db_changes", "catalog_changes", "config_changes")
 SNAPSHOTS = ("province_snapshot", "source_snapshot")
@@ -18,16 +19,18 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables of one folder."""
+    """Lazy access to the input tables of one folder; ``until`` leaves out feed records that arrived then or later."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, until: Column | None = None):
         self.spark = spark
         self.folder = folder
+        self.until = until
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return load(self.spark, self.folder, name)
+        rows = load(self.spark, self.folder, name)
+        return rows if self.until is None or name not in FEEDS else rows.where(F.col("kafka_time") < self.until)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,

@@ -1,5 +1,9 @@
 """Click-log jobs on small made-up logs."""
 
+import json
+
+from pyspark.sql import functions as F
+
 from conftest import log, ms, topic
 
 from campusflow.operators import logs as L
@@ -103,3 +107,51 @@ def test_late_rows_against_arrival_high_water_mark(spark):
             log(ts=106_000, page={"page_id": "c"})]
     rows = L.late_log_rows(topic(spark, recs), "5 seconds", "2 seconds").collect()
     assert [r.kafka_offset for r in rows] == [1]
+
+
+def test_facts_keep_all_fields_and_later_objects_win(spark):
+    rec = log(ts=1000, is_new="1", page={"page_id": "home", "item": "7", "extra": {"a": [1, None]}, "pos_id": None},
+              displays=[{"item": "d", "item_type": "course", "pos_id": 4, "mid": "other", "new": "x"}, {}],
+              actions=[{"action_id": "buy", "ts": 1500}, {"action_id": "see"}], err={"code": 5}, later={"b": 2})
+    first = log(ts=500, is_new="0", start={"entry": "icon"})
+    app_log = topic(spark, [rec, first, {"common": None, "ts": 7, "appVideo": {"video_id": "3"}}])
+    facts = L.log_facts(L.repaired_records(app_log, detail=True))
+    got = {(r.kind, r.kafka_offset, r.item_pos): json.loads(r.record) for r in facts.collect()}
+    common = rec["common"] | {"is_new": "0"}
+    page = {"page_id": "home", "item": "7", "extra": {"a": [1, None]}}
+    assert got[("error", 0, None)] == rec | {"common": common}
+    assert got[("page", 0, None)] == {"common": common, "ts": 1000, "page": rec["page"], "later": {"b": 2}}
+    assert got[("display", 0, 0)] == {"item_type": "course", "pos_id": 4, "new": "x"} | common | page | {"ts": 1000}
+    assert got[("display", 0, 1)] == common | page | {"ts": 1000}
+    assert [got[("action", 0, i)]["ts"] for i in (0, 1)] == [1500, 1000]
+    assert got[("start", 1, None)] == first
+    assert got[("video", 2, None)]["appVideo"] == {"video_id": "3"}
+    assert len(got) == 8
+
+    records = L.topic_records(facts)
+    read = {(r.topic, r.item_pos): r for r in L.read_topic_records(records).collect()}
+    shown = read[("dwd_traffic_display", 0)]
+    assert (shown.mid, shown.is_new, shown.page_id, shown.item, shown.ts) == ("m1", "0", "home", "7", 1000)
+    assert (read[("dwd_traffic_appvideo", None)].mid, read[("dwd_traffic_err", None)].page_id) == (None, "home")
+
+
+def test_a_dominant_device_is_shared_by_tasks(spark):
+    """Two thirds of the rows on one device: no task of the join that repairs its flags gets most of them."""
+    rows = spark.range(60_000).select(
+        F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"), (F.col("id") * 10).alias("ts"),
+        F.when(F.col("id") % 3 > 0, "kiosk").otherwise(F.concat(F.lit("m"), "id")).alias("mid"),
+        F.lit("1").alias("is_new_claim"), F.sha2(F.col("id").cast("string"), 512).alias("filler"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        repaired = L.repair_new_flags(rows.repartition(16))
+        sizes = [r["count"] for r in repaired.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sum(sizes) == 60_000 and max(sizes) < 20_000
