@@ -75,10 +75,11 @@ def _with_source(rows: DataFrame, session_col: str, sessions: DataFrame, sources
     return out.join(named, to_bigint(out["source_code"]) == named["_source_id"], "inner").drop("_source_id")
 
 
-def cart_add_facts(changes: DataFrame, sessions: DataFrame, sources: DataFrame) -> DataFrame:
-    """Cart additions with the traffic source of their session."""
-    rows = table_changes(changes, "cart_info", ["insert"]).select(
+def cart_additions(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Inserts of cart_info, typed; ``keep`` names extra columns to pass through."""
+    return table_changes(changes, "cart_info", ["insert"]).select(
         *POS,
+        *keep,
         to_bigint(F.col("data")["id"]).alias("id"),
         to_bigint(F.col("data")["user_id"]).alias("user_id"),
         to_bigint(F.col("data")["course_id"]).alias("course_id"),
@@ -87,6 +88,14 @@ def cart_add_facts(changes: DataFrame, sessions: DataFrame, sources: DataFrame)
         F.col("data")["session_id"].alias("session_id"),
         "event_time",
     )
+
+
+def cart_add_facts(changes: DataFrame, sessions: DataFrame, sources: DataFrame) -> DataFrame:
+    """Cart additions with the traffic source of their session."""
+    return carts_with_source(cart_additions(changes), sessions, sources)
+
+
+def carts_with_source(rows: DataFrame, sessions: DataFrame, sources: DataFrame) -> DataFrame:
     out = _with_source(rows, "session_id", sessions, sources)
     return out.select(
         *POS, "id", "user_id", "course_id", "course_name", "cart_price", "session_id", "source_code",
@@ -162,16 +171,21 @@ def order_detail_facts(
     )
 
 
-def successful_payments(changes: DataFrame) -> DataFrame:
-    """The first successful payment (status 1602) of each order, any change type."""
-    pays = table_changes(changes, "payment_info").filter(to_bigint(F.col("data")["payment_status"]) == 1602).select(
+def payments(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Successful payments (status 1602) of orders, any change type; ``keep`` names extra columns to pass through."""
+    return table_changes(changes, "payment_info").filter(to_bigint(F.col("data")["payment_status"]) == 1602).select(
         *POS,
+        *keep,
         to_bigint(F.col("data")["order_id"]).alias("order_id"),
         F.col("data")["payment_type"].alias("payment_type"),
         parse_utc_datetime(F.col("data")["callback_time"]).alias("callback_time"),
         "event_time",
     ).filter(F.col("order_id").isNotNull())
-    return first_per_key(pays, ["order_id"], BY_EVENT, ["payment_type", "callback_time", "event_time"])
+
+
+def successful_payments(changes: DataFrame) -> DataFrame:
+    """The first successful payment of each order."""
+    return first_per_key(payments(changes), ["order_id"], BY_EVENT, ["payment_type", "callback_time", "event_time"])
 
 
 def payment_facts(changes: DataFrame, order_facts: DataFrame, within="1800 seconds") -> DataFrame:
@@ -181,11 +195,15 @@ def payment_facts(changes: DataFrame, order_facts: DataFrame, within="1800 secon
     event time is at or before the payment's and at most ``within`` before it.
     """
     pays = successful_payments(changes).withColumnRenamed("event_time", "_pay_time")
+    return paid_lines(pays, order_facts.withColumnRenamed("event_time", "_line_time"), within)
+
+
+def paid_lines(pays: DataFrame, lines: DataFrame, within="1800 seconds") -> DataFrame:
+    """Line facts joined to their order's first payment, ``_line_time`` at most ``within`` before ``_pay_time``."""
     bound = F.expr(f"INTERVAL {seconds_of(within)} SECONDS")
-    lines = order_facts.select(
+    lines = lines.select(
         "order_detail_id", "order_id", "user_id", "course_id", "course_name", "split_origin_amount",
-        "split_coupon_reduce", "split_final_amount", "session_id", "source_code", "source_name",
-        F.col("event_time").alias("_line_time"),
+        "split_coupon_reduce", "split_final_amount", "session_id", "source_code", "source_name", "_line_time",
     )
     cond = (
         (lines.order_id == pays.order_id)

@@ -22,6 +22,7 @@ from campusflow.operators import feeds as H
 from campusflow.operators import logs as L
 from campusflow.operators import reports as R
 from campusflow.operators import sequences as Q
+from campusflow.operators import sessions as V
 from campusflow.operators import summaries as S
 from campusflow.sources import sinks
 from campusflow.sources.catalog import Catalog
@@ -313,6 +314,12 @@ def session_sources(spark: SparkSession, folder: str) -> DataFrame:
     return L.session_sources(Tables(spark, folder).app_log)
 
 
+def session_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click session with its source, activity and the carts, orders and payments it led to."""
+    w = _w(spark, folder, (*ORDERS, "sessions"))
+    return V.session_outcomes(w.sessions(), w.pages(), w.cart_facts(), w.order_facts(), w.payment_facts(), w.t.source_snapshot)
+
+
 def unique_visitor_facts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     rows = _w(spark, folder).visits().select(
         "uid", "dt", "mid", "sid", "sc", "page_id", "is_new", "event_time", "kafka_partition", "kafka_offset")

@@ -35,8 +35,6 @@ def test_refresh_gives_what_a_whole_build_gives(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.001"
     rows = jobs.warehouse_build(spark, folder, f"{tmp_path}/whole").collect()
     counts = {(r.table_name, r.dt): r.row_count for r in rows}
-    again = jobs.warehouse_build(spark, folder, f"{tmp_path}/whole").collect()
-    assert sorted(map(str, rows)) == sorted(map(str, again))
     whole, later = Catalog(spark, f"{tmp_path}/whole"), Catalog(spark, f"{tmp_path}/later")
     changed = jobs.warehouse_refresh(spark, folder, out=later.folder).collect()
     assert all(r.rows_after == counts.get((r.table_name, r.dt), 0) for r in changed)

@@ -100,3 +100,26 @@ def test_keyed_export_records(spark):
     value = json.loads(row.value, parse_float=Decimal)
     assert value["order_detail_id"] == 11 and value["split_final_amount"] == Decimal("10.50")
     assert dt.datetime.fromisoformat(value["event_time"]) == dt.datetime(2025, 6, 4, 1, 20, tzinfo=dt.timezone.utc)
+
+
+def test_session_outcomes_never_multiply(spark):
+    from decimal import Decimal
+
+    from campusflow.operators.sessions import session_outcomes
+
+    frame = spark.createDataFrame
+    sessions = frame([("a", "1"), ("A", None), ("b", "77")], "sid string, sc string")
+    pages = frame([("a", 2000, 0, 1, "late", 5), ("a", 1000, 0, 3, "second", None), ("a", 1000, 0, 2, "first", 7), ("a", None, 0, 0, "undated", 1)],
+                  "sid string, ts long, kafka_partition int, kafka_offset long, page_id string, during_time long")
+    carts = frame([("a",), ("a",), ("b",), ("gone",)], "session_id string")
+    line = "session_id string, order_id long, split_final_amount decimal(16,2)"
+    orders = frame([("a", 1, Decimal("1.10")), ("a", 1, Decimal("2.20")), ("a", 2, Decimal("3.30")), ("b", 3, Decimal("1.00"))], line)
+    paid = frame([("a", 1, Decimal("1.10")), ("a", 1, Decimal("2.20"))], line)
+    sources = frame([(1, "site")], "id long, source_site string")
+    rows = {r.sid: r for r in session_outcomes(sessions, pages, carts, orders, paid, sources).collect()}
+    a = rows["a"]
+    assert (a.source_site, a.landing_page, a.page_ct, a.dur_sum, a.cart_ct, a.order_ct) == ("site", "first", 4, 13, 2, 2)
+    assert (a.order_amount, a.paid_amount) == (Decimal("6.60"), Decimal("3.30"))
+    assert (a.end_time - a.start_time).total_seconds() == 1
+    assert tuple(rows["A"])[1:] == (None, None, None, None, None, 0, 0, 0, 0, Decimal("0.00"), Decimal("0.00"))
+    assert (rows["b"].source_site, rows["b"].order_ct, rows["b"].cart_ct) == (None, 1, 1) and len(rows) == 3
