@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from campusflow.functions.text import keyword_array
 from campusflow.functions.time import tumbling, utc_date
 from campusflow.operators.logs import record_kind
-from campusflow.streaming.logs import parsed_log_stream
+from campusflow.streaming.logs import distinct_log_stream
 
 
 def keyword_window_stream(raw: DataFrame, size="5 seconds", delay="3 days", dictionary=None) -> DataFrame:
@@ -17,7 +17,7 @@ def keyword_window_stream(raw: DataFrame, size="5 seconds", delay="3 days", dict
     Searches are page records (not start or video) of page course_list with
     a keyword item; a record counts once per distinct keyword.
     """
-    recs = parsed_log_stream(raw, delay).withColumn("kind", record_kind())
+    recs = distinct_log_stream(raw, delay).withColumn("kind", record_kind())
     search = recs.filter(
         (F.col("kind") == "page") & (F.col("page_id") == "course_list") & (F.col("item_type") == "keyword")
         & F.col("item").isNotNull()
