@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.llm.columns import unused
 from campusflow.llm.hashing import row_blocks, runs, shingles, word_hashes
 
 SHINGLE_WORDS = 5
@@ -102,14 +103,15 @@ def without_leaks(docs: DataFrame, items: DataFrame, containment: float = CONTAI
 
     def clean(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in row_blocks(batches, "_words"):
+            for batch in row_blocks(batches, words):
                 keep = np.ones(batch.num_rows, bool)
-                keep[[row for row, _, _ in index.value.found(batch.column("_words"))]] = False
+                keep[[row for row, _, _ in index.value.found(batch.column(words))]] = False
                 yield batch.filter(pa.array(keep))
 
         return run
 
-    marked = docs.withColumn("_words", F.lower(F.col("text").cast("string")))
+    words = unused(docs, "_words")
+    marked = docs.withColumn(words, F.lower(F.col("text").cast("string")))
     for index in item_blocks(items.withColumn("text", F.lower("text")), containment):
         marked = marked.mapInArrow(clean(index), marked.schema)
-    return marked.drop("_words")
+    return marked.drop(words)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.llm.columns import unused
 from campusflow.llm.graph import evened, saved
 
 #: Leading tokens that lines of a template share, and tokens from which a line has two templates.
@@ -86,9 +87,10 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     lines = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("copy"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("content"))
     parsed = lines.select("doc_id", "copy", F.xxhash64("content").alias("line"), tokens_of(F.col("content")).alias("tokens"))
     parsed = saved(parsed.select("doc_id", "copy", "line", F.explode(templates(F.col("tokens"))).alias("template")))
-    dropped = parsed.join(evened(recurring_templates(parsed, docs)), "template", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("_dropped"))
+    lines_out, kept = unused(docs, "_dropped"), unused(docs, "_kept")
+    dropped = parsed.join(evened(recurring_templates(parsed, docs)), "template", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias(lines_out))
     marked = docs.drop("n_dropped").join(dropped, "doc_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_dropped", F.xxhash64(line)))
-    marked = marked.withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept))
-    marked = marked.withColumn("n_dropped", F.coalesce(F.size(F.split("text", "\n")) - F.when(F.col("_kept").isNotNull(), F.size("_kept")), F.lit(0)))
-    return marked.withColumn("text", F.coalesce(F.array_join("_kept", "\n"), "text")).select(*docs.drop("n_dropped").columns, "n_dropped")
+    rest = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(lines_out, F.xxhash64(line)))
+    marked = marked.withColumn(kept, F.when(F.col(lines_out).isNotNull(), rest))
+    marked = marked.withColumn("n_dropped", F.coalesce(F.size(F.split("text", "\n")) - F.when(F.col(kept).isNotNull(), F.size(kept)), F.lit(0)))
+    return marked.withColumn("text", F.coalesce(F.array_join(kept, "\n"), "text")).select(*docs.drop("n_dropped").columns, "n_dropped")

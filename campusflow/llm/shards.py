@@ -32,12 +32,13 @@ def ranked(rows: DataFrame, group: list[str], cell: Column, order: list[str], na
 def sharded(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Put every row into one of ``shards`` shards whose row counts differ by one at most.
 
-    ``docs`` has doc_id and source; other columns stay. Rows without a source are a source of their own. Adds
+    ``docs`` has doc_id and source; other columns stay, but for a shard and a slot of its own. Rows without a source are a source of their own. Adds
     shard (from 0) and slot, the row's place within its shard (from 0, without gaps).
     """
     total = docs.count()
     cells = -(-total // CELL_ROWS) or 1
-    rows = docs.withColumn("_stratum", F.xxhash64("source")).withColumn("_key", F.xxhash64("doc_id", F.lit(seed)))
+    given = docs.select(F.struct("*").alias("given"), "doc_id")  # apart from the columns made here
+    rows = given.withColumn("_stratum", F.xxhash64("given.source")).withColumn("_key", F.xxhash64("doc_id", F.lit(seed)))
     by_hash = F.floor((F.col("_key") / F.lit(2.0**64) + 0.5) * cells)
     rows = ranked(rows, ["_stratum"], by_hash, ["_key", "doc_id"], "_rank")
     strata = docs.groupBy(F.xxhash64("source").alias("_stratum")).agg(F.count("*").alias("_size"))
@@ -46,4 +47,4 @@ def sharded(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     rows = ranked(rows, ["_all"], F.floor(F.col("_part") * cells), ["_part", "_key", "doc_id"], "_at")
     shard = F.floor(F.col("_at") * shards / F.lit(max(total, 1))).cast("int")
     first = F.ceil(F.col("shard") * F.lit(max(total, 1)) / shards)
-    return rows.withColumn("shard", shard).withColumn("slot", (F.col("_at") - first).cast("long")).select(*docs.columns, "shard", "slot")
+    return rows.withColumn("shard", shard).withColumn("slot", (F.col("_at") - first).cast("long")).select(*[F.col("given")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")

@@ -209,3 +209,16 @@ def test_empty_tables(spark):
                 token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), toxicity_scores(docs, fit_toxicity(docs, labels)),
                 difference_scores(docs, fit_difference(docs.selectExpr("text", "true AS in_target")))):
         assert out.count() == 0
+
+
+def test_columns_of_the_caller_stay(spark):
+    """Whatever names an operator uses inside, a table's own columns come back unchanged."""
+    names = ["_kept", "_dropped", "_words", "_key", "_cell", "_row", "_n", "_before", "_size", "_part", "_all", "_at", "_rank", "_stratum", "given", "Lines", "loss"]
+    texts = [*ODD, *(prose(i, 60) + "\n" + prose(1000, 30) for i in range(12))]
+    docs = spark.createDataFrame([(i, t, "s", *range(i, i + len(names))) for i, t in enumerate(texts)], "doc_id long, text string, source string, " + ", ".join(f"{n} long" for n in names))
+    items = spark.createDataFrame([(1, prose(3, 25))], "item_id long, text string")
+    expected = {i: tuple(range(i, i + len(names))) for i in range(len(texts))}
+    for out in (without_recurring_lines(docs), without_leaks(docs, items), sharded(docs, 3)):
+        rows = out.collect()
+        assert len(rows) >= len(texts) - 1
+        assert all(tuple(r[n] for n in names) == expected[r.doc_id] for r in rows)
