@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.benchmark_leaks import without_leaks
+from campusflow.llm.columns import unused
 from campusflow.llm.line_templates import without_recurring_lines
 from campusflow.llm.near_text import near_duplicates
 from campusflow.llm.pieces import encode_pieces
@@ -23,8 +24,9 @@ from campusflow.llm.toxicity import fit_toxicity, toxicity_scores
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold, by a classifier fitted on the labelled ones."""
-    scored = toxicity_scores(docs, fit_toxicity(docs, table(spark, folder, "labels")), "_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+    score = unused(docs, "_toxicity")
+    scored = toxicity_scores(docs, fit_toxicity(docs, table(spark, folder, "labels")), score)
+    return scored.where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
