@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.benchmark_leaks import leaks
-from campusflow.llm.language_model import difference_scores, fit_difference
+from campusflow.llm.language_model import difference_scores
 from campusflow.llm.languages import fit_languages, languages
 from campusflow.llm.line_templates import without_recurring_lines
 from campusflow.llm.near_text import near_duplicates
@@ -97,7 +97,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document resembles those labelled as good, by cross-entropy difference."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
-    return difference_scores(docs, fit_difference(docs.join(good, "doc_id", "left")))
+    return difference_scores(docs.join(good, "doc_id", "left"))
 
 
 def item_documents(spark: SparkSession, folder: str) -> DataFrame:

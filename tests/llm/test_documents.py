@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from campusflow.llm.benchmark_leaks import leaks, without_leaks
-from campusflow.llm.language_model import difference_scores, fit_difference
+from campusflow.llm.language_model import difference_scores
 from campusflow.llm.languages import fit_languages, languages
 from campusflow.llm.line_templates import without_recurring_lines
 from campusflow.llm.near_text import near_duplicates
@@ -170,7 +170,7 @@ def test_toxic_texts_are_learned_from_some_of_them(spark):
 def test_target_text_has_the_lower_loss(spark):
     texts = [*ODD, *(prose(i, 50) if i % 2 else " ".join(reversed(WORDS * 2)) for i in range(60))]
     docs = frame(spark, texts).selectExpr("*", f"doc_id >= {len(ODD)} AND doc_id % 2 = {(len(ODD) + 1) % 2} AS in_target")
-    scores = {r.doc_id: r for r in difference_scores(docs, fit_difference(docs)).collect()}
+    scores = {r.doc_id: r for r in difference_scores(docs).collect()}
     assert len(scores) == len(texts) and scores[0].loss_difference == scores[1].loss_difference == 0
     target = {r.doc_id for r in docs.where("in_target").collect()}
     rest = set(range(len(ODD), len(texts))) - target
@@ -195,7 +195,7 @@ def test_losses_count_every_word_and_pair(spark):
     expected = [sum(loss(1, *p) - loss(0, *p) for p in zip([None, *own], own)) / max(len(own), 1) for own in words]
     docs = frame(spark, texts).selectExpr("*", "doc_id % 3 = 0 AS in_target")
     for frequent in (0, 0.002, 2):  # held by workers: all words and pairs, some, none
-        rows = sorted(difference_scores(docs, fit_difference(docs, frequent)).collect(), key=lambda r: r.doc_id)
+        rows = sorted(difference_scores(docs, frequent).collect(), key=lambda r: r.doc_id)
         assert [r.n_words for r in rows] == [len(own) for own in words]
         assert [r.loss_difference for r in rows] == pytest.approx(expected, abs=1e-5)
 
@@ -207,7 +207,7 @@ def test_empty_tables(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     for out in (near_duplicates(docs), leaks(docs, items), without_leaks(docs, items), without_recurring_lines(docs), sharded(docs, 8), encode_pieces(docs, model),
                 token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), toxicity_scores(docs, fit_toxicity(docs, labels)),
-                difference_scores(docs, fit_difference(docs.selectExpr("text", "true AS in_target")))):
+                difference_scores(docs.selectExpr("doc_id", "text", "true AS in_target"))):
         assert out.count() == 0
 
 
