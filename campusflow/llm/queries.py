@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.benchmark_leaks import leaks
+from campusflow.llm.graph import saved
 from campusflow.llm.language_model import difference_scores
 from campusflow.llm.languages import fit_languages, languages
 from campusflow.llm.line_templates import without_recurring_lines
@@ -23,6 +24,8 @@ from campusflow.sources.sinks import scratch_folder
 
 #: Scores from which a text counts as toxic.
 TOXIC_FROM = 0.3
+#: Document ids that a broadcast may hold: some 200 MB.
+HELD_IDS = 10_000_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,7 +100,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much every document resembles those labelled as good, by cross-entropy difference."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("in_target")).distinct()
-    return difference_scores(docs.join(good, "doc_id", "left"))
+    # Texts are read several times: few ids go to them, with many the join is made once and written.
+    marked = docs.join(F.broadcast(good), "doc_id", "left") if good.count() <= HELD_IDS else saved(docs.join(good, "doc_id", "left"))
+    return difference_scores(marked)
 
 
 def item_documents(spark: SparkSession, folder: str) -> DataFrame:
