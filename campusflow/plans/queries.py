@@ -20,6 +20,7 @@ from campusflow.operators import dimensions as D
 from campusflow.operators import facts as X
 from campusflow.operators import feeds as H
 from campusflow.operators import logs as L
+from campusflow.operators import references as E
 from campusflow.operators import reports as R
 from campusflow.operators import sequences as Q
 from campusflow.operators import sessions as V
@@ -363,6 +364,15 @@ def dimension_history(spark: SparkSession, folder: str, out: str | None = None)
     return sinks.read_written(rows, path)
 
 
+def stale_dimension_refs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Facts per table and day whose course, source or province was unknown at their time; the facts are written."""
+    w = _w(spark, folder, ("log_records", "sessions"))
+    feeds = [C.changelog_rows(getattr(w.t, name)).withColumn("feed", F.lit(name)) for name in ("db_changes", "presale_changes")]
+    found = E.change_references(feeds[0].unionByName(feeds[1]), w.sessions()).unionByName(E.page_references(w.pages()))
+    history = D.dimension_history(w.t.catalog_changes, w.t.config_changes)
+    return E.stale_counts(_facts(E.stale_references(found, history, w.t.province_snapshot), "stale_references", out))
+
+
 def dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return D.dimension_upsert(Tables(spark, folder).catalog_changes)
 

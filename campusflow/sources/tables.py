@@ -18,12 +18,18 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let this session read JSON objects that give a name twice, which are valid JSON; the last value stands."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 class Tables:
     """Lazy access to the input tables of one folder; ``until`` leaves out feed records that arrived then or later."""
 
     def __init__(self, spark: SparkSession, folder: str, until: Column | None = None):
         self.spark = spark
         self.folder = folder
+        allow_repeated_names(spark)
         self.until = until
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from conftest import log, ms, topic
 
 from campusflow.operators import logs as L
+from campusflow.sources.tables import Tables
 
 
 def split(spark, values):
@@ -155,3 +156,12 @@ def test_a_dominant_device_is_shared_by_tasks(spark):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert sum(sizes) == 60_000 and max(sizes) < 20_000
+
+
+def test_names_given_twice_are_valid_json(spark, tmp_path):
+    page = '"page":{"page_id":"home"}'
+    rows = topic(spark, ['{"ts":1,"ts":2000,"common":{"mid":"m"},' + page + "}", '{"ts":1,"ts":}'])
+    rows.write.parquet(str(tmp_path / "app_log.parquet"))
+    app_log = Tables(spark, str(tmp_path)).app_log
+    assert [tuple(r) for r in L.log_quarantine(app_log).select("kafka_offset", "reason").collect()] == [(1, "not_json")]
+    assert [r.ts for r in L.page_records(app_log).collect()] == [2000]
