@@ -10,6 +10,9 @@ with 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -298,3 +301,98 @@ def revenue_reconciliation(order_facts: DataFrame, course_orders: DataFrame, sou
     la, ca, sa = (F.coalesce(F.col(c), zero) for c in ["line_amount", "course_amount", "source_amount"])
     return out.select("dt", la.alias("line_amount"), ca.alias("course_amount"), sa.alias("source_amount"),
                       ((la == ca) & (ca == sa)).alias("matches"))
+
+
+def _measures(rows: DataFrame, report: str, keys: Iterable[Column], measures: dict[str, Column]) -> DataFrame:
+    """One row per row and measure: dt, report, keys as text, measure and value."""
+    values = F.array(*[F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value"))
+                       for name, value in measures.items()])
+    texts = F.array(*[key.cast("string") for key in keys]).cast("array<string>")
+    return rows.select("dt", F.lit(report).alias("report"), texts.alias("keys"), F.inline(values))
+
+
+def daily_reports(summary: Callable[[str], DataFrame], days: DataFrame) -> DataFrame:
+    """Every per-day report for all ``days`` (dt, unique), in one shape: dt, report, keys, measure and value.
+
+    ``summary`` opens a window summary by name, with the UTC date of its windows in ``dt``. Each summary is added up
+    once per set of keys, for all reports that share them; ratios are those of a day's sums.
+    """
+    c = F.col
+
+    def sums(name: str, *keys: str) -> DataFrame:
+        rows = summary(name).withColumn("hr", utc_hour(c("stt")))
+        numbers = [n for n, t in rows.drop("dt", "hr", *keys).dtypes if t in ("bigint", "double") or t.startswith("decimal")]
+        return rows.groupBy("dt", *keys).agg(*[F.sum(n).alias(n) for n in numbers])
+
+    def or_zero(value: Column) -> Column:
+        return F.coalesce(value, F.lit(0))
+
+    def on_all_days(rows: DataFrame) -> DataFrame:
+        return days.join(rows, "dt", "left")
+
+    out = []
+
+    def add(report: str, rows: DataFrame, keys: Iterable[str | Column], **measures: Column) -> None:
+        out.append(_measures(rows, f"report_{report}", [c(k) if isinstance(k, str) else k for k in keys], measures))
+
+    by_source = sums("traffic_window", *SOURCE_KEYS)
+    add("source_visitors", by_source, SOURCE_KEYS, uv_ct=c("uv_ct"))
+    add("source_sessions", by_source, SOURCE_KEYS, sv_ct=c("sv_ct"))
+    add("pages_per_session", by_source, SOURCE_KEYS, pv_per_session=_ratio(c("pv_ct"), c("sv_ct")))
+    add("duration_per_session", by_source, SOURCE_KEYS, dur_per_session=_ratio(c("dur_sum"), c("sv_ct")))
+    add("bounce_rate", by_source, SOURCE_KEYS, bounce_rate=_ratio(c("uj_ct"), c("sv_ct")))
+    add("hourly_traffic", sums("traffic_window", "hr"), ["hr"], uv_ct=c("uv_ct"), pv_ct=c("pv_ct"),
+        pv_per_session=_ratio(c("pv_ct"), c("sv_ct")))
+
+    visitors = {"uv_ct": c("uv_ct"), "pv_ct": c("pv_ct"), "uj_rate": or_zero(_ratio(c("uj_ct"), c("sv_ct"))),
+                "avg_dur_sec": or_zero(_ratio(c("dur_sum"), c("sv_ct") * 1000)),
+                "avg_pv_ct": or_zero(_ratio(c("pv_ct"), c("sv_ct")))}
+    by_type = sums("traffic_window", "is_new")
+    add("visitor_type", by_type, ["is_new"], **visitors, **{n: c(n) for n in ("sv_ct", "uj_ct", "dur_sum")})
+    sides = on_all_days(by_type.groupBy("dt").agg(*[
+        F.max(F.when(c("is_new") == flag, value)).alias(f"{metric}_{side}")
+        for metric, value in visitors.items() for flag, side in (("1", "new"), ("0", "old"))]))
+    for metric in VISITOR_METRICS:
+        add("visitor_comparison", sides, [F.lit(metric)], new=c(f"{metric}_new"), old=c(f"{metric}_old"))
+
+    add("keywords", sums("keyword_window", "keyword"), ["keyword"], keyword_count=c("keyword_count"))
+    pages = on_all_days(sums("page_visitor_window"))
+    for page in ("home", "course_detail"):
+        add("page_visitors", pages, [F.lit(page)], uv_ct=or_zero(c(f"{page}_uv_ct")))
+
+    orders = {"amount": c("amount"), "user_count": c("count"), "order_count": c("times")}
+    buyers = sums("source_province_order_window", "source")
+    seen = sums("source_visitor_window", "source").select("dt", "source", c("count").alias("_uv"))
+    add("source_conversion", buyers.join(seen, ["dt", "source"]), ["source"], **orders,
+        convert_rate=_ratio(c("count"), c("_uv")) * 100)
+    add("province_orders", sums("source_province_order_window", "province"), ["province"], **orders)
+    total = on_all_days(sums("source_province_order_window"))
+    for report, measure in (("total_amount", "amount"), ("order_users", "user_count"), ("order_count", "order_count")):
+        add(report, total, [], **{measure: or_zero(orders[measure])})
+    for level in ("course", "subject", "category"):
+        keys = [f"{level}_id", f"{level}_name"]
+        add(f"{level}_orders", sums("course_order_window", *keys), keys,
+            **{n: c(n) for n in ("order_count", "user_count", "order_amount")})
+
+    stars, five = c("star_sum").cast("decimal(38,10)"), c("five_star_ct").cast("decimal(38,10)")
+    add("course_reviews", sums("review_window", "course_name"), ["course_name"], uu_count=c("review_ct"),
+        avg_score=_round_half_up(stars / c("review_ct")), favor_rate=or_zero(_round_half_up(five * 100 / c("review_ct"))))
+    users = on_all_days(sums("active_user_window")).join(sums("register_window"), "dt", "left")
+    for kind, column in (("backCt", "back_ct"), ("activeCt", "active_ct"), ("newCt", "register_ct")):
+        add("user_changes", users, [F.lit(kind)], value=or_zero(c(column)))
+
+    hours = days.select("dt", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hr"))
+    add("hourly_play", hours.join(sums("video_play_window", "hr"), ["dt", "hr"], "left"), ["hr"],
+        play_sec_sum=or_zero(c("play_sec_sum")), sec_per_viewer=or_zero(_ratio(c("play_sec_sum"), c("viewer_count"))))
+    add("play_totals", on_all_days(sums("video_play_window")), [],
+        **{n: or_zero(c(n)) for n in ("play_count", "viewer_count")})
+    for kind in ("course", "paper"):
+        add(f"{kind}_exams", sums(f"{kind}_exam_window", f"{kind}_id"), [f"{kind}_id"],
+            avg_during_sec=_ratio(c("duration_sec"), c("exam_num")), avg_score=_ratio(c("score"), c("exam_num")))
+    add("paper_grades", sums("paper_grade_window", "paper_id"), ["paper_id"],
+        **{n: c(n) for n in ("great_group", "good_group", "mid_group", "poor_group", "ct")})
+    add("question_answers", sums("question_answer_window", "question_id"), ["question_id"],
+        **{n: c(n) for n in ("correct_ct", "answer_ct", "correct_uv_ct", "answer_uv_ct")},
+        correct_percent=_ratio(c("correct_ct"), c("answer_ct")),
+        correct_uv_percent=_ratio(c("correct_uv_ct"), c("answer_uv_ct")))
+    return reduce(DataFrame.unionAll, out)

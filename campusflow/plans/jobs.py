@@ -8,6 +8,7 @@ written facts, and reports are cheap queries over the written summaries (see ``r
 from __future__ import annotations
 
 import argparse
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,27 @@ from campusflow.sources import sinks
 from campusflow.sources.catalog import FACTS, SUMMARIES, WHOLE, Catalog
 
 
+#: Summaries that each per-day report reads, in the order of its function's arguments.
+REPORTS = {
+    "report_source_visitors": ("traffic_window",), "report_source_sessions": ("traffic_window",),
+    "report_pages_per_session": ("traffic_window",), "report_duration_per_session": ("traffic_window",),
+    "report_bounce_rate": ("traffic_window",), "report_hourly_traffic": ("traffic_window",),
+    "report_visitor_type": ("traffic_window",), "report_keywords": ("keyword_window",),
+    "report_page_visitors": ("page_visitor_window",),
+    "report_source_conversion": ("source_province_order_window", "source_visitor_window"),
+    "report_province_orders": ("source_province_order_window",),
+    "report_total_amount": ("source_province_order_window",),
+    "report_order_users": ("source_province_order_window",),
+    "report_order_count": ("source_province_order_window",),
+    "report_course_orders": ("course_order_window",), "report_subject_orders": ("course_order_window",),
+    "report_category_orders": ("course_order_window",), "report_course_reviews": ("review_window",),
+    "report_user_changes": ("active_user_window", "register_window"),
+    "report_hourly_play": ("video_play_window",), "report_play_totals": ("video_play_window",),
+    "report_course_exams": ("course_exam_window",), "report_paper_exams": ("paper_exam_window",),
+    "report_paper_grades": ("paper_grade_window",), "report_question_answers": ("question_answer_window",),
+}
+
+
 def build_facts(spark: SparkSession, inputs: str, output: str, until: Column | None = None, **params) -> Warehouse:
     """Write facts, dimensions and unreadable records below ``output``; return the warehouse that reads them.
 
@@ -95,6 +117,25 @@ def warehouse_refresh(spark: SparkSession, folder: str, since: str = "2025-06-10
     return refresh(spark, folder, out)
 
 
+def store_daily_reports(tables: Catalog) -> DataFrame:
+    """Write all per-day reports of all days from the written summaries, by date; return what was written.
+
+    Dates that are computed again are replaced, others stay.
+    """
+    dates = [tables.table(name, dated=True).select("dt") for name in SUMMARIES]
+    rows = R.daily_reports(lambda name: tables.table(name, dated=True), reduce(DataFrame.unionAll, dates).distinct())
+    path = f"{tables.folder}/reports"
+    rows.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+    return sinks.read_written(rows, path)
+
+
+def daily_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load all raw feeds, then compute every report for every day from the written summaries."""
+    done = build_facts(spark, folder, out or sinks.scratch_folder(spark))
+    done.written.write(summaries(done))
+    return store_daily_reports(done.written)
+
+
 def report_from_tables(spark: SparkSession, output: str, report: str, day) -> DataFrame:
     """Run one per-day report over summaries written by ``build``."""
     s = f"{output.rstrip('/')}/summaries"
@@ -102,26 +143,8 @@ def report_from_tables(spark: SparkSession, output: str, report: str, day) -> Da
     def read(name):
         return sinks.read_summary(spark, f"{s}/{name}")
 
-    sources = {
-        "report_source_visitors": ("traffic_window",), "report_source_sessions": ("traffic_window",),
-        "report_pages_per_session": ("traffic_window",), "report_duration_per_session": ("traffic_window",),
-        "report_bounce_rate": ("traffic_window",), "report_hourly_traffic": ("traffic_window",),
-        "report_visitor_type": ("traffic_window",), "report_keywords": ("keyword_window",),
-        "report_page_visitors": ("page_visitor_window",),
-        "report_source_conversion": ("source_province_order_window", "source_visitor_window"),
-        "report_province_orders": ("source_province_order_window",),
-        "report_total_amount": ("source_province_order_window",),
-        "report_order_users": ("source_province_order_window",),
-        "report_order_count": ("source_province_order_window",),
-        "report_course_orders": ("course_order_window",), "report_subject_orders": ("course_order_window",),
-        "report_category_orders": ("course_order_window",), "report_course_reviews": ("review_window",),
-        "report_user_changes": ("active_user_window", "register_window"),
-        "report_hourly_play": ("video_play_window",), "report_play_totals": ("video_play_window",),
-        "report_course_exams": ("course_exam_window",), "report_paper_exams": ("paper_exam_window",),
-        "report_paper_grades": ("paper_grade_window",), "report_question_answers": ("question_answer_window",),
-    }
     # on the partition column itself, so that other days' files are never opened
-    inputs = [read(n).filter(F.col("dt") == yyyymmdd_to_date(day)).drop("dt") for n in sources[report]]
+    inputs = [read(n).filter(F.col("dt") == yyyymmdd_to_date(day)).drop("dt") for n in REPORTS[report]]
     return getattr(R, report)(*inputs, day)
 
 
