@@ -31,7 +31,7 @@ HELD = 1 << 21
 #: A pair with no more than this many occurrences in a block of documents needn't be counted ahead.
 SELDOM = 8
 #: Words of the corpus for each bucket; a task holds one bucket at a time.
-BUCKET_WORDS = 1 << 22
+BUCKET_WORDS = 1 << 21
 #: Stands for the word before a text's first one.
 START = np.uint64(0x5EED)
 
