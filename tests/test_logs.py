@@ -165,3 +165,13 @@ def test_names_given_twice_are_valid_json(spark, tmp_path):
     app_log = Tables(spark, str(tmp_path)).app_log
     assert [tuple(r) for r in L.log_quarantine(app_log).select("kafka_offset", "reason").collect()] == [(1, "not_json")]
     assert [r.ts for r in L.page_records(app_log).collect()] == [2000]
+
+
+def test_parts_of_unexpected_types_are_present_but_hold_no_fields(spark):
+    made_up = [{"common": 5, "page": "x", "start": {}, "err": None, "displays": {"a": 1}, "actions": [1, {"ts": "7"}, None, {"ts": "x"}]},
+               {"common": {"mid": 5, "sid": None}, "ts": "12", "page": {"during_time": "x", "item": [1]}, "displays": [1, None, {}], "appVideo": False}]
+    first, second = L.log_records(topic(spark, made_up)).orderBy("kafka_offset").collect()
+    assert (first.mid, first.has_page, first.page_id, first.has_start, first.has_err) == (None, True, None, True, False)
+    assert (first.n_displays, first.action_ts) == (-1, [None, 7, None, None])
+    assert (second.mid, second.sid, second.ts, second.during_time, second.item) == ("5", None, 12, None, "[1]")
+    assert (second.n_displays, second.action_ts, second.has_video, second.video_id) == (3, None, True, None)

@@ -35,6 +35,16 @@ def test_records_are_parsed_once_and_filters_stay_above_the_parse(spark, data_di
     assert "DataFilters: []" in text
 
 
+def test_fields_of_a_record_are_read_in_one_pass(spark):
+    from conftest import topic
+
+    from campusflow.operators import logs as L
+
+    fields = L.parsed_fields(topic(spark, [{"ts": 1}]))
+    # The text as a whole, what follows it, and the two parts that may be present without being objects.
+    assert fields._jdf.queryExecution().optimizedPlan().toString().count("try_variant_get") <= 5
+
+
 def test_keyword_udf_is_arrow_batched(spark, data_dir):
     text = plan(q.keyword_tokens(spark, f"{data_dir}/sf0.001"))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
