@@ -45,6 +45,11 @@ def test_fields_of_a_record_are_read_in_one_pass(spark):
     assert fields._jdf.queryExecution().optimizedPlan().toString().count("try_variant_get") <= 5
 
 
+def test_searches_are_read_without_the_fields_of_other_jobs(spark, data_dir):
+    text = plan(q.Warehouse(spark, f"{data_dir}/sf0.001").keyword_tokens())
+    assert "app_log.parquet" in text and "during_time" not in text and "play_sec" not in text
+
+
 def test_keyword_udf_is_arrow_batched(spark, data_dir):
     text = plan(q.keyword_tokens(spark, f"{data_dir}/sf0.001"))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
