@@ -187,3 +187,13 @@ def test_each_text_stays_at_its_first_position(spark):
     found = {(r.value, r.kafka_partition, r.kafka_offset) for r in distinct_texts(rows).collect()}
     assert found == {("a", 0, 7), ("b", 0, 3), ("c", 2, 1), (None, 0, 8)}
     assert distinct_texts(rows).count() == 4
+
+
+def test_topics_are_written_compressed(spark, tmp_path):
+    from campusflow.sources import sinks
+
+    rows = spark.createDataFrame([("page", 0, 1, None, '{"ts": 1}')],
+                                 "topic string, kafka_partition int, kafka_offset bigint, item_pos int, value string")
+    sinks.write_topics(rows, str(tmp_path / "topics"))
+    assert len(list((tmp_path / "topics" / "topic=page").glob("*.json.gz"))) == 1
+    assert sinks.read_topics(spark, str(tmp_path / "topics"), rows.schema).collect() == rows.collect()
