@@ -95,3 +95,9 @@ def test_hot_keys_are_bucketed_or_combined(spark, data_dir):
     visits = plan(L.unique_visitor_facts(app_log))
     # Daily first visits are an aggregate with a partial (map-side) step, not a window.
     assert "partial_min_by" in visits and "Window [" not in visits
+
+
+def test_jobs_on_pages_parse_only_the_fields_of_pages_and_videos(spark, data_dir):
+    columns = q.Warehouse(spark, f"{data_dir}/sf0.001", shared=()).log_records().columns
+    assert "during_time" in columns and "play_sec" in columns
+    assert not {"item", "n_displays", "action_ts", "has_err"} & set(columns)
