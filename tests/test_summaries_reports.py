@@ -98,3 +98,27 @@ def test_report_ratios_are_null_without_sessions(spark):
                                     "uv_ct bigint, sv_ct bigint, pv_ct bigint, uj_ct bigint").withColumn(
         "dur_sum", F.lit(5).cast("long"))
     assert R.report_bounce_rate(traffic, 20250610).first().bounce_rate is None
+
+
+def test_traffic_of_one_day_needs_only_the_pages_around_it(spark, tmp_path):
+    from conftest import log, ms, topic
+
+    from campusflow.operators.reports import on_day
+    from campusflow.plans.queries import Warehouse
+
+    entry, inner = {"page_id": "home"}, {"page_id": "course_list", "last_page_id": "home"}
+    night = ms(2025, 6, 10, 23, 59, 59)
+    records = [
+        log("new", ms(2025, 6, 9, 8), uid="1", is_new="1", page=entry), log("new", ms(2025, 6, 10, 8), uid="1", is_new="1", page=entry),
+        log("stays", night, uid="2", page=entry), log("stays", night + 2000, uid="2", page=inner),
+        log("leaves", night, uid="3", page=entry), log("leaves", night + 3_600_000, uid="3", page=inner),
+        # A page without a time comes last of its device.
+        log("timeless", night, uid="4", page=entry), log("timeless", night + 7_200_000, uid="4", page=inner), log("timeless", None, uid="4", page=inner),
+        log("unsure", night, uid="5", page=entry), log("unsure", None, uid="5", page=inner),
+    ]
+    topic(spark, records).write.parquet(str(tmp_path / "app_log.parquet"))
+    spark.createDataFrame([(1, "site", "url")], "id bigint, source_site string, source_url string").write.parquet(str(tmp_path / "source_snapshot.parquet"))
+    whole, day = (Warehouse(spark, str(tmp_path), day=day) for day in (None, 20250610))
+    rows = [sorted(on_day(w.traffic_window(), 20250610).collect(), key=str) for w in (whole, day)]
+    assert rows[0] == rows[1] and sum(r.uj_ct for r in rows[0]) == 3
+    assert (whole.pages().count(), day.pages().count()) == (11, 9)
