@@ -101,3 +101,11 @@ def test_jobs_on_pages_parse_only_the_fields_of_pages_and_videos(spark, data_dir
     columns = q.Warehouse(spark, f"{data_dir}/sf0.001", shared=()).log_records().columns
     assert "during_time" in columns and "play_sec" in columns
     assert not {"item", "n_displays", "action_ts", "has_err"} & set(columns)
+
+
+def test_sessions_come_from_the_parsed_log_of_the_job(spark, data_dir):
+    w = q.Warehouse(spark, f"{data_dir}/sf0.001")
+    w.pages()
+    assert "app_log.parquet" not in plan(w.sessions())
+    alone = q.Warehouse(spark, f"{data_dir}/sf0.001").sessions()
+    assert sorted(w.sessions().collect(), key=str) == sorted(alone.collect(), key=str)
