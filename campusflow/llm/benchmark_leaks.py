@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.columns import unused
-from campusflow.llm.hashing import row_blocks, runs, shingles, word_hashes
+from campusflow.llm.hashing import TEXT_BYTES, row_blocks, runs, shingles, word_hashes
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -79,7 +79,7 @@ def leaks(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -
     def search(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = index.value
-            for batch in row_blocks(batches, "text"):
+            for batch in row_blocks(batches, "text", TEXT_BYTES):
                 hits = list(own.found(batch.column("text")))
                 ids = batch.column("doc_id")
                 yield pa.RecordBatch.from_pylist(
@@ -103,15 +103,14 @@ def without_leaks(docs: DataFrame, items: DataFrame, containment: float = CONTAI
 
     def clean(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in row_blocks(batches, words):
+            for batch in row_blocks(batches, words, TEXT_BYTES):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[row for row, _, _ in index.value.found(batch.column(words))]] = False
-                yield batch.filter(pa.array(keep))
+                yield batch.select(columns).filter(pa.array(keep))
 
         return run
 
-    words = unused(docs, "_words")
-    marked = docs.withColumn(words, F.lower(F.col("text").cast("string")))
+    words, columns, kept = unused(docs, "_words"), docs.columns, docs
     for index in item_blocks(items.withColumn("text", F.lower("text")), containment):
-        marked = marked.mapInArrow(clean(index), marked.schema)
-    return marked.drop(words)
+        kept = kept.withColumn(words, F.lower(F.col("text").cast("string"))).mapInArrow(clean(index), docs.schema)
+    return kept

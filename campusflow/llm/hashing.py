@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+#: Texts hashed at a time where rows don't share work: their shingles take many times as much memory.
+TEXT_BYTES = 2 * BLOCK_BYTES
 #: ASCII white space ends a word; every other byte, punctuation included, belongs to one.
 SPACES = b" \t\n\v\f\r"
 

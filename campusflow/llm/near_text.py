@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.graph import components, evened, saved
-from campusflow.llm.hashing import mix, row_blocks, seeds, shingles, word_hashes
+from campusflow.llm.hashing import TEXT_BYTES, mix, row_blocks, seeds, shingles, word_hashes
 
 #: 32 bands of 5 minima: two texts of similarity 0.8 share none with a probability of 3 in a million.
 BANDS, ROWS = 32, 5
@@ -56,7 +56,7 @@ def pack(minima_: np.ndarray, bits: int = BITS) -> np.ndarray:
 def _signatures(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors, places = seeds(BANDS * ROWS), seeds(2, 900)
-        for batch in row_blocks(batches, "text"):
+        for batch in row_blocks(batches, "text", TEXT_BYTES):
             words, at = word_hashes(batch.column("text"))
             least = np.zeros((batch.num_rows, BANDS * ROWS), np.uint64)
             sizes = np.zeros(batch.num_rows, np.int64)
@@ -79,7 +79,7 @@ def _signatures(shingle_words: int):
 
 def _shingle_sets(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_blocks(batches, "text"):
+        for batch in row_blocks(batches, "text", TEXT_BYTES):
             words, at = word_hashes(batch.column("text"))
             sets = [shingles(words[at[i] : at[i + 1]], shingle_words).tobytes() for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])

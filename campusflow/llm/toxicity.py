@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.llm.hashing import BLOCK_BYTES, column_bytes, mix, row_blocks
+from campusflow.llm.hashing import BLOCK_BYTES, TEXT_BYTES, column_bytes, mix, row_blocks
 
 FEATURES = 1 << 18
 #: Bytes of a feature: a stretch of a word, with the white space before it where the word begins.
@@ -101,7 +101,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in row_blocks(batches, "text"):
+    for batch in row_blocks(batches, "text", TEXT_BYTES):
         yield pa.RecordBatch.from_arrays([pa.array([f.tobytes() for f in grams(batch.column("text"))], pa.binary())], ["features"])
 
 
@@ -137,7 +137,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, column: str = "toxici
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             table = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-            parts = [shared.value.scores(list(grams(part.column("text")))) for part in row_blocks(iter([table]), "text")]
+            parts = [shared.value.scores(list(grams(part.column("text")))) for part in row_blocks(iter([table]), "text", TEXT_BYTES)]
             yield pd.Series(np.concatenate([np.zeros(0), *parts]))
 
     return docs.withColumn(column, score(F.lower(F.col("text").cast("string"))))

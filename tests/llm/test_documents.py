@@ -74,6 +74,8 @@ def test_leaks_are_found_in_long_texts(spark):
     assert {(r.doc_id, r.item_id) for r in leaks(docs, items).collect()} == {(len(ODD), 1), (len(ODD) + 1, 2)}
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns
+    # The lower-cased copy of the texts doesn't come back from the search.
+    assert "_words" not in next(x for x in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "MapInArrow" in x).rsplit("[", 1)[-1]
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {len(ODD), len(ODD) + 1}
 
 
