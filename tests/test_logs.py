@@ -185,3 +185,16 @@ def test_topics_are_written_compressed(spark, tmp_path):
     sinks.write_topics(rows, str(tmp_path / "topics"))
     assert len(list((tmp_path / "topics" / "topic=page").glob("*.json.gz"))) == 1
     assert sinks.read_topics(spark, str(tmp_path / "topics"), rows.schema).collect() == rows.collect()
+
+
+def test_more_topics_than_a_task_keeps_open_are_written_whole(spark, tmp_path):
+    from campusflow.sources import sinks
+
+    rows = spark.range(200, numPartitions=2).select(
+        F.concat(F.lit("t"), F.col("id") % (sinks.OPEN_TOPICS + 5)).alias("topic"), F.lit(0).alias("kafka_partition"),
+        F.col("id").alias("kafka_offset"), F.lit(None).cast("int").alias("item_pos"), F.lit("{}").alias("value"))
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    sinks.write_topics(rows, str(tmp_path / "topics"))
+    assert sorted(sinks.read_topics(spark, str(tmp_path / "topics"), rows.schema).collect()) == sorted(rows.collect())
+    assert spark.conf.get(setting) == before

@@ -109,3 +109,14 @@ def test_sessions_come_from_the_parsed_log_of_the_job(spark, data_dir):
     assert "app_log.parquet" not in plan(w.sessions())
     alone = q.Warehouse(spark, f"{data_dir}/sf0.001").sessions()
     assert sorted(w.sessions().collect(), key=str) == sorted(alone.collect(), key=str)
+
+
+def test_whole_records_pass_the_join_with_their_devices_unsorted(spark, data_dir):
+    """A merge join would hold and sort the texts of all records of a task."""
+    from campusflow.operators import logs as L
+    from campusflow.sources.tables import load
+
+    text = plan(L.repaired_records(load(spark, f"{data_dir}/sf0.001", "app_log"), detail=True))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+    keys = next(line for line in text.splitlines() if "HashAggregate(keys=[_text_key" in line).split("functions=")[0]
+    assert "record#" in keys and "page_id#" not in keys
