video_play_window: shuffle videos only

Symptom: the summary of video plays costs more and more as the click log grows, though few of its records are videos.
Evidence: on the large input all 1.8 million records were shuffled with every field to drop repeated deliveries, 261 of 323 MB, then written, read again and joined with their devices for a new-visitor flag that the summary doesn't use.
Fix: records of other kinds go right after they are parsed, and only the viewer, the video, the seconds and the time are kept. The flag is no longer repaired here. report_hourly_play and report_play_totals gain likewise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1069 -> 640 s, shuffle 3.55 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.83 GB, longest task 73 -> 36 s, peak JVM execution memory of a task 705 -> 201 MB; at 6 GB of input CPU 4784 -> 2502 s, shuffle 21.19 -> 5.60 GB, spill 3.49 -> 0.00 GB, read 6.12 -> 4.93 GB, longest task 78 -> 50 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 1051 -> 620 s, shuffle 3.55 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.83 GB, longest task 61 -> 37 s, peak JVM execution memory of a task 705 -> 201 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from campusflow.functions import json as J
 from campusflow.functions.time import from_millis, seconds_of, utc_date
 from campusflow.operators.ordered import evened, first_per_key, next_in_key
-from campusflow.sources.topics import first_copies, text_key
+from campusflow.sources.topics import first_copies, stop_pushdown, text_key
 
 SEQ = ["kafka_partition", "kafka_offset"]
 BY_TIME = ["ts", "kafka_partition", "kafka_offset"]
@@ -65,17 +65,21 @@ def parsed_fields(app_log: DataFrame, fields: Sequence[str] = LOG_FIELDS) -> Dat
     return opened.select(*app_log.columns, F.col("_v").isNotNull().alias("_valid"), *[columns[c].alias(c) for c in fields])
 
 
-def log_records(app_log: DataFrame, detail: bool = False, fields: list[str] | None = None) -> DataFrame:
+def log_records(app_log: DataFrame, detail: bool = False, fields: list[str] | None = None, kind: str | None = None) -> DataFrame:
     """Valid click-log records, one per distinct text, with typed fields.
 
     Columns: kafka_partition, kafka_offset, kafka_time and the fields of
     ``LOG_FIELDS``, or only ``fields`` when given (plus the whole ``record`` as
     text when ``detail``).  The JSON is parsed once, on the map side, and only
     the typed fields cross the shuffle that removes repeated deliveries, so a
-    job that needs few fields should name them.
+    job that needs few fields should name them, and one that needs one ``kind``
+    of records (see ``record_kind``) that kind: others are not shuffled then.
     """
     fields = LOG_FIELDS if fields is None else fields
-    records = parsed_fields(app_log.select("kafka_partition", "kafka_offset", "kafka_time", "value"), fields)
+    marks = [] if kind is None else [c for c in ("has_start", "has_video", "has_page") if c not in fields]
+    records = parsed_fields(app_log.select("kafka_partition", "kafka_offset", "kafka_time", "value"), [*fields, *marks])
+    if kind is not None:
+        records = stop_pushdown(records).filter(record_kind() == kind)
     projected = records.withColumn("_text_key", text_key(F.col("value")))
     if detail:
         fields = [*fields, "record"]
@@ -175,6 +179,12 @@ def page_fields(app_log: DataFrame, fields: Sequence[str]) -> DataFrame:
     return pages.select("kafka_partition", "kafka_offset", "event_time", *fields)
 
 
+def video_fields(app_log: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Positions, ``event_time`` and some of the ``LOG_FIELDS`` of video records, for jobs that don't need ``is_new``."""
+    videos = log_records(app_log, fields=["ts", *fields], kind="video").withColumn("event_time", from_millis(F.col("ts")))
+    return videos.select("kafka_partition", "kafka_offset", "event_time", *fields)
+
+
 def pages_around(pages: DataFrame, day: Column, seconds_after: int) -> DataFrame:
     """Of page records, those that decide about visits and bounces from a UTC day's start to ``seconds_after`` its end.
 

@@ -89,9 +89,6 @@ class Warehouse:
     def log_records(self) -> DataFrame:
         return self._once("log_records", lambda: L.log_records(self.t.app_log, fields=LOG_FIELDS))
 
-    def records(self) -> DataFrame:
-        return self._once("records", lambda: L.repair_records(self.log_records()))
-
     def pages(self) -> DataFrame:
         if self.written:
             return self._once("pages", lambda: self.written.table("log_page").withColumn("ts", F.unix_millis("event_time")))
@@ -108,7 +105,7 @@ class Warehouse:
             "kafka_time", "is_new_claim", "has_start", "has_video", "has_page", "video_id", "play_sec", "kind")
 
     def videos(self) -> DataFrame:
-        return self._once("videos", lambda: self.records().filter(F.col("kind") == "video"), "log_video")
+        return self._once("videos", lambda: L.video_fields(self.t.app_log, ["uid", "video_id", "play_sec"]), "log_video")
 
     def sessions(self) -> DataFrame:
         """Sources of sessions, from the parsed click log if the job has it, else from the three fields they need."""

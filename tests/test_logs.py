@@ -198,3 +198,20 @@ def test_more_topics_than_a_task_keeps_open_are_written_whole(spark, tmp_path):
     sinks.write_topics(rows, str(tmp_path / "topics"))
     assert sorted(sinks.read_topics(spark, str(tmp_path / "topics"), rows.schema).collect()) == sorted(rows.collect())
     assert spark.conf.get(setting) == before
+
+
+def test_videos_are_read_without_other_records(spark):
+    def video(**more):
+        return {"common": {"uid": "u1"}, "ts": 1000, "appVideo": {"video_id": "3", "play_sec": 2}} | more
+
+    # Made up for the test: the first record arrives twice, others are no videos, have no time or no fields.
+    app_log = topic(spark, [video(), video(), video(start={}), {"ts": 5, "page": {"page_id": "home"}}, None, "{", video(ts=None),
+                            {"appVideo": 5, "page": {}}])
+    fields = ["uid", "video_id", "play_sec"]
+    rows = L.video_fields(app_log, fields)
+    text = rows._jdf.queryExecution().executedPlan().toString()
+    whole = L.repaired_records(app_log).filter("kind = 'video'").select("kafka_partition", "kafka_offset", "event_time", *fields)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, whole.collect()))
+    assert sorted(r.kafka_offset for r in rows.collect()) == [0, 6, 7]
+    # Records of other kinds go before the shuffle, and none is parsed twice.
+    assert "Filter" in text.split("Exchange")[-1] and text.count("parseJson") == 1
